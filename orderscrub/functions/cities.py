@@ -21,13 +21,16 @@ Two presets:
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderscrub.functions.text import ColumnOrName, _col
+from orderscrub.functions import registry
+from orderscrub.functions.registry import sql_string
+from orderscrub.functions.text import ColumnOrName
 
 
 @dataclass(frozen=True)
@@ -181,6 +184,13 @@ def branch_regex(branch: Branch) -> str:
     return "|".join(alternatives)
 
 
+def _guard_sql(folded: str, batch: Batch) -> str:
+    guard = f"{folded} >= {sql_string(batch.low)}"
+    if batch.high is not None:
+        guard += f" AND {folded} < {sql_string(batch.high)}"
+    return f"({guard})"
+
+
 def in_batch(folded: Column, batch: Batch) -> Column:
     """Guard of a batch, on the folded (lower-case) text, by code point."""
     guard = folded >= F.lit(batch.low)
@@ -189,22 +199,61 @@ def in_batch(folded: Column, batch: Batch) -> Column:
     return guard
 
 
-def _branch_matches(folded: Column, branch: Branch) -> Column:
-    return folded.rlike(branch_regex(branch))
+def batch_sql(raw: str, batch: Batch) -> str:
+    """SQL for one batch's dry run: label of the first matching branch, else the text."""
+    folded = f"lower({raw})"
+    whens = " ".join(
+        f"WHEN {folded} RLIKE {sql_string(branch_regex(br))} THEN {sql_string(br.label)}" for br in batch.branches
+    )
+    return f"CASE {whens} ELSE {raw} END"
+
+
+def canonicalize_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branch, ...] = CITY_PATCHES,
+                     trim: bool = True, uncovered_passes: bool = True) -> str:
+    """SQL for the guarded rule chain; see ``canonicalize``."""
+    value = f"trim({raw})" if trim else raw
+    folded = f"lower({value})"
+    whens = [f"WHEN {folded} RLIKE {sql_string(branch_regex(p))} THEN {sql_string(p.label)}" for p in patches]
+    for batch in batches:
+        guard = _guard_sql(folded, batch)
+        whens += [
+            f"WHEN {guard} AND {folded} RLIKE {sql_string(branch_regex(br))} THEN {sql_string(br.label)}"
+            for br in batch.branches
+        ]
+    covered = " OR ".join(_guard_sql(folded, b) for b in batches)
+    whens.append(f"WHEN {covered} THEN {value}")
+    tail = f" ELSE {value}" if uncovered_passes else ""
+    return "CASE " + " ".join(whens) + tail + " END"
+
+
+_BATCH_FUNCTIONS = {
+    (preset, b.name): registry.define(f"scrub_city_batch_{b.name}_{preset}", "s STRING", "STRING", batch_sql("s", b))
+    for preset in ("corrected", "as_written")
+    for b in batches_for(preset)
+}
+
+STANDARDIZE_CITY = registry.define(
+    "scrub_standardize_city", "s STRING", "STRING",
+    canonicalize_sql("s", CITY_BATCHES, CITY_PATCHES, trim=True, uncovered_passes=True),
+)
+STANDARDIZE_CITY_AS_WRITTEN = registry.define(
+    "scrub_standardize_city_as_written", "s STRING", "STRING",
+    canonicalize_sql("s", CITY_BATCHES_AS_WRITTEN, CITY_PATCHES, trim=False, uncovered_passes=False),
+)
 
 
-def apply_batch(c: ColumnOrName, batch: Batch) -> Column:
+def apply_batch(c: ColumnOrName, batch: Batch, preset: str = "as_written") -> Column:
     """Label of the first matching branch of one batch, else the text unchanged.
 
     This is the dry-run view of a batch; the guard is not applied.
     """
-    raw = _col(c)
-    folded = F.lower(raw)
-    expr = None
-    for branch in batch.branches:
-        cond = _branch_matches(folded, branch)
-        expr = F.when(cond, F.lit(branch.label)) if expr is None else expr.when(cond, F.lit(branch.label))
-    return expr.otherwise(raw)
+    name = _BATCH_FUNCTIONS.get((preset, batch.name))
+    if name is None or batch not in batches_for(preset):
+        name = registry.define(
+            "scrub_city_batch_" + hashlib.sha1(repr(batch).encode()).hexdigest()[:16], "s STRING", "STRING",
+            batch_sql("s", batch),
+        )
+    return registry.call(name, c)
 
 
 def canonicalize(
@@ -220,38 +269,19 @@ def canonicalize(
     a batch that no branch matches keeps its text.  A value outside every batch
     keeps its text when ``uncovered_passes`` is set, else it becomes NULL.
     """
-    value = F.trim(_col(c)) if trim else _col(c)
-    folded = F.lower(value)
-    expr = None
-
-    def add(cond: Column, result: Column) -> None:
-        nonlocal expr
-        expr = F.when(cond, result) if expr is None else expr.when(cond, result)
-
-    for patch in patches:
-        add(_branch_matches(folded, patch), F.lit(patch.label))
-    for batch in batches:
-        guard = in_batch(folded, batch)
-        for branch in batch.branches:
-            add(guard & _branch_matches(folded, branch), F.lit(branch.label))
-    covered = None
-    for batch in batches:
-        g = in_batch(folded, batch)
-        covered = g if covered is None else covered | g
-    add(covered, value)
-    if uncovered_passes:
-        return expr.otherwise(value)
-    return expr
+    body = canonicalize_sql("s", batches, patches, trim, uncovered_passes)
+    name = registry.define("scrub_canonicalize_" + hashlib.sha1(body.encode()).hexdigest()[:16], "s STRING", "STRING", body)
+    return registry.call(name, c)
 
 
 def standardize_city(c: ColumnOrName) -> Column:
     """Canonical city under the corrected rules: trim, batches, patch, pass-through."""
-    return canonicalize(c, CITY_BATCHES, CITY_PATCHES, trim=True, uncovered_passes=True)
+    return registry.call(STANDARDIZE_CITY, c)
 
 
 def standardize_city_as_written(c: ColumnOrName) -> Column:
     """Canonical city exactly as the original script computes it."""
-    return canonicalize(c, CITY_BATCHES_AS_WRITTEN, CITY_PATCHES, trim=False, uncovered_passes=False)
+    return registry.call(STANDARDIZE_CITY_AS_WRITTEN, c)
 
 
 def canonical_cities(batches: tuple[Batch, ...] = CITY_BATCHES) -> list[str]:

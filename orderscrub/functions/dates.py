@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderscrub.functions import registry
+from orderscrub.functions.registry import sql_string
 from orderscrub.functions.text import ColumnOrName, _col
 
 # Month/day/year with a 1- or 2-digit month and day and a 4-digit year.
@@ -27,57 +29,57 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 STYLES = ("us", "iso", "month_name")
 STYLES_AS_WRITTEN = ("us", "iso")
 
+# Where year, month and day sit in each style's pattern, and the pattern.
+_LAYOUT = {
+    "us": (US_STYLE, 3, 1, 2),
+    "iso": (ISO_STYLE, 1, 2, 3),
+    "month_name": (MONTH_NAME_STYLE, 3, 1, 2),
+}
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
 
-
-def _month_number(name: Column) -> Column:
-    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(str(i + 1)))])
-    return F.try_element_at(months, F.lower(name))
-
-
-def parse_date_text(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column:
-    """Parse raw date text with the given styles; the first style that fits wins.
-
-    ``us`` reads month first, so ``07/03/2024`` is July 3rd.  The result is a
-    DATE, or NULL when no style fits or the text names no real calendar day.
-    """
-    t = F.trim(_col(c))
+def _date_sql(text: str, styles: tuple[str, ...]) -> str:
     branches = []
     for style in styles:
-        if style == "us":
-            pattern = US_STYLE
-            parsed = _iso_date(
-                F.regexp_extract(t, pattern, 3), F.regexp_extract(t, pattern, 1), F.regexp_extract(t, pattern, 2)
-            )
-        elif style == "iso":
-            pattern = ISO_STYLE
-            parsed = _iso_date(
-                F.regexp_extract(t, pattern, 1), F.regexp_extract(t, pattern, 2), F.regexp_extract(t, pattern, 3)
-            )
-        elif style == "month_name":
-            pattern = MONTH_NAME_STYLE
-            parsed = _iso_date(
-                F.regexp_extract(t, pattern, 3),
-                _month_number(F.regexp_extract(t, pattern, 1)),
-                F.regexp_extract(t, pattern, 2),
-            )
-        else:
-            raise ValueError(f"unknown date style {style!r}")
-        branches.append(F.when(t.rlike(pattern), parsed))
-    return F.coalesce(*branches) if len(branches) > 1 else branches[0]
+        pattern, y, m, d = _LAYOUT[style]
+        p = sql_string(pattern)
+        month = f"regexp_extract({text}, {p}, {m})"
+        if style == "month_name":
+            months = ", ".join(f"{sql_string(name)}, {sql_string(str(i + 1))}" for i, name in enumerate(MONTH_ABBREVIATIONS))
+            month = f"try_element_at(map({months}), lower({month}))"
+        iso = (
+            f"concat(regexp_extract({text}, {p}, {y}), '-', lpad({month}, 2, '0'), '-', "
+            f"lpad(regexp_extract({text}, {p}, {d}), 2, '0'))"
+        )
+        branches.append(f"WHEN {text} RLIKE {p} THEN try_to_date({iso}, 'yyyy-MM-dd')")
+    return "CASE " + " ".join(branches) + " END"
+
+
+PARSE_DATE = registry.define("scrub_parse_date", "s STRING", "DATE", _date_sql("trim(s)", STYLES))
+PARSE_DATE_AS_WRITTEN = registry.define(
+    "scrub_parse_date_as_written", "s STRING", "DATE", _date_sql("trim(s)", STYLES_AS_WRITTEN)
+)
 
 
 def parse_order_date(c: ColumnOrName) -> Column:
-    """Order date under the corrected rules: US, ISO and month-name styles."""
-    return parse_date_text(c, STYLES)
+    """Order (or ship) date under the corrected rules: US, ISO and month-name styles.
+
+    US style is read month first, so ``07/03/2024`` is July 3rd.
+    """
+    return registry.call(PARSE_DATE, c)
 
 
 def parse_order_date_as_written(c: ColumnOrName) -> Column:
     """Order date as the original script computes it: the month-name retry never fires."""
-    return parse_date_text(c, STYLES_AS_WRITTEN)
+    return registry.call(PARSE_DATE_AS_WRITTEN, c)
+
+
+def parse_date_text(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column:
+    """Parse raw date text with any subset of the styles ``us``, ``iso``, ``month_name``."""
+    unknown = set(styles) - set(_LAYOUT)
+    if unknown:
+        raise ValueError(f"unknown date styles {sorted(unknown)}")
+    name = registry.define("scrub_parse_date_" + "_".join(styles), "s STRING", "DATE", _date_sql("trim(s)", styles))
+    return registry.call(name, c)
 
 
 def is_date(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column:
@@ -88,3 +90,8 @@ def is_date(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column:
 def timestamp_to_date(c: ColumnOrName) -> Column:
     """Drop the time of day."""
     return _col(c).cast("date")
+
+
+def month_start(c: ColumnOrName) -> Column:
+    """First day of the date's calendar month."""
+    return F.trunc(_col(c), "month")

@@ -1,8 +1,8 @@
 """Discount codes, payment methods and order statuses.
 
 Labels are matched on a folded form of the text (lower case, spaces trimmed)
-against small alias tables, held as Spark map literals so the lookup stays a
-single JVM-side expression.  Unknown values pass through unchanged.
+against small alias tables, held as map literals so the lookup stays a single
+JVM-side expression.  Unknown values pass through unchanged.
 
 Two presets exist.  ``corrected`` trims both ends before matching.
 ``as_written`` follows the original script, which compared under a
@@ -12,10 +12,13 @@ space defeats the match.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from orderscrub.functions.text import ColumnOrName, _col
+from orderscrub.functions import registry
+from orderscrub.functions.registry import sql_string
+from orderscrub.functions.text import ColumnOrName
 
 # Canonical payment methods and the folded spellings that name them.
 PAYMENT_ALIASES = {
@@ -43,48 +46,66 @@ STATUS_ALIASES = {
 DISCOUNT_PLACEHOLDERS = ["NA", "NONE", "NULL"]
 
 
-def _alias_map(aliases: dict[str, list[str]]) -> Column:
-    pairs = []
-    for label, spellings in aliases.items():
-        for spelling in spellings:
-            pairs += [F.lit(spelling), F.lit(label)]
-    return F.create_map(*pairs)
-
-
-def _fold(raw: Column, trim_both: bool) -> Column:
-    return F.lower(F.trim(raw) if trim_both else F.rtrim(raw))
+def _alias_body(aliases: dict[str, list[str]], trim_both: bool) -> str:
+    pairs = ", ".join(
+        f"{sql_string(spelling)}, {sql_string(label)}" for label, spellings in aliases.items() for spelling in spellings
+    )
+    folded = "lower(trim(s))" if trim_both else "lower(rtrim(s))"
+    return f"coalesce(try_element_at(map({pairs}), {folded}), s)"
+
+
+PAYMENT = registry.define("scrub_payment_method", "s STRING", "STRING", _alias_body(PAYMENT_ALIASES, True))
+PAYMENT_AS_WRITTEN = registry.define(
+    "scrub_payment_method_as_written", "s STRING", "STRING", _alias_body(PAYMENT_ALIASES, False)
+)
+STATUS = registry.define("scrub_order_status", "s STRING", "STRING", _alias_body(STATUS_ALIASES, True))
+STATUS_AS_WRITTEN = registry.define(
+    "scrub_order_status_as_written", "s STRING", "STRING", _alias_body(STATUS_ALIASES, False)
+)
+
+_PLACEHOLDERS = ", ".join(sql_string(p) for p in DISCOUNT_PLACEHOLDERS)
+DISCOUNT = registry.define(
+    "scrub_discount_code", "s STRING", "STRING",
+    f"CASE WHEN trim(s) <> '' AND upper(trim(s)) NOT IN ({_PLACEHOLDERS}) THEN upper(trim(s)) END",
+)
+DISCOUNT_AS_WRITTEN = registry.define(
+    "scrub_discount_code_as_written", "s STRING", "STRING",
+    f"CASE WHEN trim(s) <> '' AND rtrim(upper(s)) NOT IN ({_PLACEHOLDERS}) THEN upper(s) END",
+)
 
 
 def map_aliases(c: ColumnOrName, aliases: dict[str, list[str]], trim_both: bool = True) -> Column:
     """Canonical label for a known spelling, else the raw value unchanged."""
-    raw = _col(c)
-    return F.coalesce(F.try_element_at(_alias_map(aliases), _fold(raw, trim_both)), raw)
+    name = registry.define(
+        "scrub_aliases_" + hashlib.sha1(repr((aliases, trim_both)).encode()).hexdigest()[:16],
+        "s STRING", "STRING", _alias_body(aliases, trim_both),
+    )
+    return registry.call(name, c)
 
 
 def clean_payment_method(c: ColumnOrName) -> Column:
     """Payment method under the corrected rules."""
-    return map_aliases(c, PAYMENT_ALIASES, trim_both=True)
+    return registry.call(PAYMENT, c)
 
 
 def clean_payment_method_as_written(c: ColumnOrName) -> Column:
     """Payment method as the original script maps it (leading spaces defeat the match)."""
-    return map_aliases(c, PAYMENT_ALIASES, trim_both=False)
+    return registry.call(PAYMENT_AS_WRITTEN, c)
 
 
 def clean_order_status(c: ColumnOrName) -> Column:
     """Order status under the corrected rules."""
-    return map_aliases(c, STATUS_ALIASES, trim_both=True)
+    return registry.call(STATUS, c)
 
 
 def clean_order_status_as_written(c: ColumnOrName) -> Column:
     """Order status as the original script maps it (leading spaces defeat the match)."""
-    return map_aliases(c, STATUS_ALIASES, trim_both=False)
+    return registry.call(STATUS_AS_WRITTEN, c)
 
 
 def clean_discount_code(c: ColumnOrName) -> Column:
     """Trimmed upper-case code; blanks and placeholder words become NULL."""
-    t = F.upper(F.trim(_col(c)))
-    return F.when((t != F.lit("")) & ~t.isin(*DISCOUNT_PLACEHOLDERS), t)
+    return registry.call(DISCOUNT, c)
 
 
 def clean_discount_code_as_written(c: ColumnOrName) -> Column:
@@ -93,8 +114,4 @@ def clean_discount_code_as_written(c: ColumnOrName) -> Column:
     Blank text and placeholder words (ignoring trailing spaces) become NULL; a
     leading space keeps a placeholder alive, so `` null`` gives `` NULL``.
     """
-    raw = _col(c)
-    return F.when(
-        (F.trim(raw) != F.lit("")) & ~F.rtrim(F.upper(raw)).isin(*DISCOUNT_PLACEHOLDERS),
-        F.upper(raw),
-    )
+    return registry.call(DISCOUNT_AS_WRITTEN, c)

@@ -12,6 +12,8 @@ Exports write prices as ``19.99``, ``$1,234.56``, ``USD 45.00``, ``1.234,56``,
   may be deleted, and only a leading ``(`` negates.
 
 Amounts of 100,000,000 or more do not fit DECIMAL(10,2) and give NULL.
+Characters are always removed before the word ``USD`` (any case), and dots,
+where they go, last.
 """
 
 from __future__ import annotations
@@ -19,24 +21,80 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderscrub.functions.text import ColumnOrName, _col, strip_tokens
-from orderscrub.schemas import MONEY
+from orderscrub.functions import registry
+from orderscrub.functions.registry import sql_string
+from orderscrub.functions.text import ColumnOrName, _col
 
 # A plain number as a strict numeric cast accepts it: optional spaces, an
 # optional sign, digits with at most one dot (at least one digit), optional spaces.
 PLAIN_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+# What is left of a corrected amount: digits and marks, at least one digit.
+DIGITS_AND_MARKS = r"^[0-9.,]*[0-9][0-9.,]*$"
+# A last mark followed by one or two final digits: the decimal point.
+DECIMAL_TAIL = r"^(.*)[.,]([0-9]{1,2})$"
 
-# Characters the accounting preview strips before casting.
 ACCOUNTING_CHARS = "$,()"
 
 
+def _plain(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {sql_string(PLAIN_NUMBER)} THEN try_cast(replace({x}, ' ', '') AS DECIMAL(10,2)) END"
+
+
+def _drop_usd(x: str) -> str:
+    return f"regexp_replace({x}, '(?i)usd', '')"
+
+
+def _signed_by_paren(raw: str, amount: str) -> str:
+    return f"CASE WHEN startswith({raw}, '(') THEN -({amount}) ELSE {amount} END"
+
+
+PLAIN_AMOUNT = registry.define("scrub_plain_amount", "s STRING", "DECIMAL(10,2)", _plain("s"))
+
+ACCOUNTING_AMOUNT = registry.define(
+    "scrub_accounting_amount", "s STRING", "DECIMAL(10,2)",
+    _signed_by_paren("s", _plain(f"translate(s, {sql_string(ACCOUNTING_CHARS)}, '')")),
+)
+
+STRIPPED_MONEY_TEXT = registry.define(
+    "scrub_stripped_money_text", "s STRING", "STRING",
+    "replace(" + _drop_usd(f"translate(s, {sql_string(ACCOUNTING_CHARS)}, '')") + ", '.', '')",
+)
+
+
+def _as_written_body(dot_rule: str) -> str:
+    stripped = _drop_usd(f"translate(s, {sql_string(ACCOUNTING_CHARS)}, '')")
+    chosen = f"CASE WHEN s LIKE {sql_string(dot_rule)} THEN replace({stripped}, '.', '') ELSE {stripped} END"
+    return _signed_by_paren("s", _plain(chosen))
+
+
+UNIT_PRICE_AS_WRITTEN = registry.define(
+    "scrub_unit_price_as_written", "s STRING", "DECIMAL(10,2)", _as_written_body("%.%,%")
+)
+TOTAL_PRICE_AS_WRITTEN = registry.define(
+    "scrub_total_price_as_written", "s STRING", "DECIMAL(10,2)", _as_written_body("%.%.%")
+)
+
+
+def _corrected_body() -> str:
+    body = _drop_usd("translate(s, ' $()-', '')")
+    tail = sql_string(DECIMAL_TAIL)
+    number = (
+        f"CASE WHEN {body} RLIKE {tail} THEN concat('0', translate(regexp_extract({body}, {tail}, 1), '.,', ''), "
+        f"'.', regexp_extract({body}, {tail}, 2)) ELSE concat('0', translate({body}, '.,', '')) END"
+    )
+    amount = f"CASE WHEN {body} RLIKE {sql_string(DIGITS_AND_MARKS)} THEN try_cast({number} AS DECIMAL(10,2)) END"
+    return f"CASE WHEN contains(s, '(') OR contains(s, '-') THEN -({amount}) ELSE {amount} END"
+
+
+PARSE_MONEY = registry.define("scrub_parse_money", "s STRING", "DECIMAL(10,2)", _corrected_body())
+
+
 def plain_number(c: ColumnOrName) -> Column:
     """Cast text that is a plain number to DECIMAL(10,2), rounding half away from zero.
 
     Anything else, including overflow, gives NULL instead of failing the job.
     """
-    col = _col(c)
-    return F.when(col.rlike(PLAIN_NUMBER), F.replace(col, F.lit(" "), F.lit("")).try_cast(MONEY))
+    return registry.call(PLAIN_AMOUNT, c)
 
 
 def is_plain_number(c: ColumnOrName) -> Column:
@@ -54,41 +112,29 @@ def strict_amount(c: ColumnOrName) -> Column:
     ).otherwise(parsed)
 
 
-def accounting_amount(c: ColumnOrName, words: tuple[str, ...] = ()) -> Column:
-    """Strip ``$ , ( )`` (and any ``words``), cast, and negate a leading ``(``."""
-    raw = _col(c)
-    amount = plain_number(strip_tokens(raw, ACCOUNTING_CHARS, words))
-    return F.when(raw.startswith("("), -amount).otherwise(amount)
+def accounting_amount(c: ColumnOrName) -> Column:
+    """Strip ``$ , ( )``, cast as a plain number, and negate a leading ``(``."""
+    return registry.call(ACCOUNTING_AMOUNT, c)
 
 
 def stripped_money_text(c: ColumnOrName) -> Column:
-    """The text with every ``$ , ( ) .`` and ``USD`` (any case) removed."""
-    return strip_tokens(c, "$,().", ("usd",))
-
-
-def _as_written(c: ColumnOrName, drop_dots_when: Column) -> Column:
-    raw = _col(c)
-    stripped = strip_tokens(raw, ACCOUNTING_CHARS, ("usd",))
-    stripped = F.when(drop_dots_when, F.translate(stripped, ".", "")).otherwise(stripped)
-    amount = plain_number(stripped)
-    return F.when(raw.startswith("("), -amount).otherwise(amount)
+    """The text with every ``$ , ( )``, then ``USD`` (any case), then ``.`` removed."""
+    return registry.call(STRIPPED_MONEY_TEXT, c)
 
 
 def clean_unit_price_as_written(c: ColumnOrName) -> Column:
     """Unit price as the original script computes it.
 
-    ``$ , ( ) USD`` are removed; if a dot comes anywhere before a comma, every
-    dot goes too, so ``1.234,56`` becomes 123456.00.  Only a leading ``(``
-    negates.
+    ``$ , ( )`` and ``USD`` are removed; if a dot comes anywhere before a comma,
+    every dot goes too, so ``1.234,56`` becomes 123456.00.  Only a leading
+    ``(`` negates.
     """
-    raw = _col(c)
-    return _as_written(raw, raw.like("%.%,%"))
+    return registry.call(UNIT_PRICE_AS_WRITTEN, c)
 
 
 def clean_total_price_as_written(c: ColumnOrName) -> Column:
     """Total price as the original script computes it: two or more dots drop all dots."""
-    raw = _col(c)
-    return _as_written(raw, raw.like("%.%.%"))
+    return registry.call(TOTAL_PRICE_AS_WRITTEN, c)
 
 
 def parse_money(c: ColumnOrName) -> Column:
@@ -99,22 +145,7 @@ def parse_money(c: ColumnOrName) -> Column:
     ``.`` and ``,``.  The last mark is the decimal point if exactly one or two
     digits follow it at the end; all other marks separate thousands.
     """
-    raw = _col(c)
-    negative = raw.contains("(") | raw.contains("-")
-    body = strip_tokens(raw, " $()-", ("usd",))
-    well_formed = body.rlike(r"^[0-9.,]*[0-9][0-9.,]*$")
-    decimal_form = r"^(.*)[.,]([0-9]{1,2})$"
-    number_text = F.when(
-        body.rlike(decimal_form),
-        F.concat(
-            F.lit("0"),
-            F.translate(F.regexp_extract(body, decimal_form, 1), ".,", ""),
-            F.lit("."),
-            F.regexp_extract(body, decimal_form, 2),
-        ),
-    ).otherwise(F.concat(F.lit("0"), F.translate(body, ".,", "")))
-    amount = F.when(well_formed, number_text.try_cast(MONEY))
-    return F.when(negative, -amount).otherwise(amount)
+    return registry.call(PARSE_MONEY, c)
 
 
 def clean_unit_price(c: ColumnOrName) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderscrub.functions import registry
+
 ColumnOrName = Column | str
 
 
@@ -54,13 +56,13 @@ def strip_tokens(c: ColumnOrName, chars: str = "", words: Iterable[str] = ()) ->
     """Delete single characters and whole words (any case) from text.
 
     ``chars`` is a set of characters removed wherever they occur; each entry of
-    ``words`` is removed case-insensitively.  NULL stays NULL.
+    ``words`` is then removed case-insensitively.  NULL stays NULL.
     """
     col = _col(c)
-    for word in words:
-        col = F.regexp_replace(col, "(?i)" + re.escape(word), "")
     if chars:
         col = F.translate(col, chars, "")
+    for word in words:
+        col = F.regexp_replace(col, "(?i)" + re.escape(word), "")
     return col
 
 
@@ -68,6 +70,16 @@ def strip_tokens(c: ColumnOrName, chars: str = "", words: Iterable[str] = ()) ->
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+INT_TEXT = registry.define(
+    "scrub_int_text", "s STRING", "INT",
+    f"CASE WHEN trim(s) RLIKE '{INTEGER_TEXT}' THEN try_cast(trim(s) AS INT) END",
+)
+INT_TEXT_BLANK_ZERO = registry.define(
+    "scrub_int_text_blank_zero", "s STRING", "INT",
+    f"CASE WHEN trim(s) = '' THEN 0 WHEN trim(s) RLIKE '{INTEGER_TEXT}' THEN try_cast(trim(s) AS INT) END",
+)
+
+
 def parse_int_text(c: ColumnOrName, blank_as_zero: bool = False) -> Column:
     """Whole-number text to a 32-bit integer; anything else is NULL.
 
@@ -76,8 +88,4 @@ def parse_int_text(c: ColumnOrName, blank_as_zero: bool = False) -> Column:
     With ``blank_as_zero`` an empty text gives 0, as an implicit text-to-int
     conversion does in some databases.
     """
-    t = F.trim(_col(c))
-    parsed = F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
-    if blank_as_zero:
-        parsed = F.when(t == F.lit(""), F.lit(0)).otherwise(parsed)
-    return parsed
+    return registry.call(INT_TEXT_BLANK_ZERO if blank_as_zero else INT_TEXT, c)

@@ -39,26 +39,29 @@ def join_small(
 def postcode_lookup(lookup: DataFrame, reject_any_repeat: bool = True) -> DataFrame:
     """Validate and key the city postcode table.
 
-    Returns ``(city_key, zip_code)`` with ``city_key`` the trimmed, lower-cased
-    city; rows without a city are dropped.  Raises when a city occurs twice
-    (``reject_any_repeat``), or, otherwise, when it occurs with two different
-    codes; identical repeats are then merged.
+    Returns ``(city_key, zip_code)``, one row per ``city_key`` (the trimmed,
+    lower-cased city); rows without a city are dropped.  Evaluating the result
+    fails when a city occurs twice (``reject_any_repeat``) or, otherwise, when
+    it occurs with two different codes; identical repeats are then merged.
+    The check is part of the plan, so it runs inside whatever job first reads
+    the lookup instead of costing a job of its own.
     """
     keyed = lookup.where(F.col("city").isNotNull()).select(
         fold_key("city").alias("city_key"), F.col("zip_code")
     )
-    stats = keyed.groupBy("city_key").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(F.col("zip_code")).alias("codes"),
-        F.count(F.col("zip_code")).alias("nonnull"),
+    grouped = keyed.groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_distinct(F.col("zip_code")).alias("__codes"),
+        F.count(F.col("zip_code")).alias("__nonnull"),
+        F.min("zip_code").alias("zip_code"),
     )
     if reject_any_repeat:
-        bad = stats.where(F.col("n") > 1)
+        bad = F.col("__rows") > 1
     else:
-        bad = stats.where((F.col("codes") > 1) | ((F.col("nonnull") != F.col("n")) & (F.col("nonnull") > 0)))
-    offenders = [r["city_key"] for r in bad.select("city_key").limit(5).collect()]
-    if offenders:
-        raise LookupError_(f"city postcode lookup repeats cities: {offenders}")
-    return keyed.dropDuplicates(["city_key"]) if not reject_any_repeat else keyed
+        bad = (F.col("__codes") > 1) | ((F.col("__nonnull") > 0) & (F.col("__nonnull") < F.col("__rows")))
+    message = F.concat(F.lit("city postcode lookup repeats the city "), F.col("city_key"))
+    checked = grouped.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.select("city_key", "zip_code")
 
 
 def attach_postcode(df: DataFrame, city_col: str, lookup: DataFrame, out_col: str = "zip_code") -> DataFrame:

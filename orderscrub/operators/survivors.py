@@ -26,16 +26,13 @@ SURVIVOR = "__survivor"
 
 def survivor_rank(columns: Sequence[str] = RAW_TEXT_COLUMNS) -> Column:
     """A struct whose ordering is the survivor order: columns in order, NULLs last."""
-    fields = []
-    for c in columns:
-        fields.append(F.col(c).isNull().alias(f"{c}__isnull"))
-        fields.append(F.col(c).alias(c))
-    return F.struct(*fields)
+    fields = ", ".join(f"`{c}` IS NULL AS `{c}__isnull`, `{c}`" for c in columns)
+    return F.expr(f"struct({fields})")
 
 
 def survivor_columns(columns: Sequence[str] = RAW_TEXT_COLUMNS, source: str = SURVIVOR) -> list[Column]:
     """Unpack the survivor struct back into plain columns."""
-    return [F.col(f"{source}.{c}").alias(c) for c in columns]
+    return [F.expr(f"`{source}`.`{c}` AS `{c}`") for c in columns]
 
 
 def has_key(order_col: str = "order_id", customer_col: str = "customer_id") -> Column:

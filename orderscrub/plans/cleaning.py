@@ -79,13 +79,14 @@ def missing_key_report(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(staged: DataFrame, postcodes: DataFrame, preset: str = "corrected") -> DataFrame:
+def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "corrected") -> DataFrame:
     """Clean rows without id and created_at, keyed by ``order_id_key, customer_id_key``.
 
     Rows with a missing id are left out under ``corrected`` (see
     ``missing_key_report``); under ``as_written`` they form keys of their own.
+    Without ``postcodes`` the ``zip_code`` column is NULL and no lookup is
+    joined; the sales reports use that form, as none of them reads the code.
     """
-    lookup = postcode_lookup(postcodes, reject_any_repeat=True)
     raw = staged.select(*RAW_TEXT_COLUMNS)
     if preset == "corrected":
         kept = survivors.keep_survivors(raw)
@@ -94,7 +95,11 @@ def clean_rows(staged: DataFrame, postcodes: DataFrame, preset: str = "corrected
     else:
         raise ValueError(f"unknown preset {preset!r}")
     cleaned = kept.withColumns(cleaned_values(preset))
-    cleaned = attach_postcode(cleaned, "city", lookup, "zip_code")
+    if postcodes is None:
+        cleaned = cleaned.withColumn("zip_code", F.lit(None).cast("string"))
+    else:
+        lookup = postcode_lookup(postcodes, reject_any_repeat=True)
+        cleaned = attach_postcode(cleaned, "city", lookup, "zip_code")
     return cleaned.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
 
 

@@ -19,10 +19,10 @@ REPORTS = {
 }
 
 
-def refresh(spark: SparkSession, staged: DataFrame, postcodes: DataFrame, folder: str) -> DataFrame:
+def refresh(spark: SparkSession, staged: DataFrame, folder: str) -> DataFrame:
     """Write the clean rows and the five report tables under ``folder``; return the KPI row."""
     clean_path = f"{folder}/clean_rows"
-    cleaning.clean_rows(staged, postcodes).write.mode("overwrite").parquet(clean_path)
+    cleaning.clean_rows(staged, None).write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     for name, build in REPORTS.items():
         build(clean).write.mode("overwrite").parquet(f"{folder}/{name}")

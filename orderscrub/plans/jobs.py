@@ -31,8 +31,8 @@ def _postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str, preset: str = "corrected") -> DataFrame:
-    """Clean rows (without id and created_at) for the reports."""
-    return cleaning.clean_rows(_staged(spark, data_dir), _postcodes(spark, data_dir), preset)
+    """Clean rows for the reports: no id, no created_at, and no postal code (none reads it)."""
+    return cleaning.clean_rows(_staged(spark, data_dir), None, preset)
 
 
 # City rules -----------------------------------------------------------------
@@ -339,6 +339,7 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dense_id_assignment(cleaning.clean_orders(staged, postcodes))
 
 
+
 # Table-maintaining jobs --------------------------------------------------------
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,12 +371,20 @@ def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dashboard tables from one materialised clean table; return the KPI row."""
     from orderscrub.plans import dashboard
 
-    return dashboard.refresh(spark, _staged(spark, data_dir), _postcodes(spark, data_dir),
-                             config.table_path(spark, "dashboard"))
+    return dashboard.refresh(spark, _staged(spark, data_dir), config.table_path(spark, "dashboard"))
+
+
 
+def merge_landing_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean table over staging, then upsert the landed drop into it; return the result."""
+    from orderscrub.plans import merge
 
-def ingest_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the landed drop as a CSV export in the work folder and read it back as raw text."""
-    path = config.run_folder(spark, "export") + "/landed_orders.csv"
-    tables.write_export_file(tables.read_landed(spark, data_dir), path)
-    return tables.ingest_export_file(spark, path)
+    staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
+    landed = tables.read_landed(spark, data_dir)
+    base = cleaning.write_clean_orders(staged, postcodes, config.table_path(spark, "merge_base"))
+    merged_path = config.table_path(spark, "merge_result")
+    merge.merge_drop(base, staged, landed, postcodes).write.mode("overwrite").parquet(merged_path)
+    cleaning.missing_key_report(tables.stamp_loaded_at(landed)).write.mode("overwrite").parquet(
+        config.table_path(spark, "merge_missing_key_report")
+    )
+    return spark.read.parquet(merged_path)

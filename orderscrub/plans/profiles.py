@@ -49,7 +49,7 @@ def city_batch_dry_run(staged: DataFrame, batch_name: str, preset: str = "as_wri
     batch = {b.name: b for b in cities.batches_for(preset)}[batch_name]
     distinct = staged.select(F.col("city").alias("original")).distinct()
     return distinct.where(cities.in_batch(F.lower("original"), batch)).select(
-        "original", cities.apply_batch(F.col("original"), batch).alias("cleaned")
+        "original", cities.apply_batch("original", batch, preset).alias("cleaned")
     )
 
 
@@ -66,7 +66,7 @@ def preview_city_rules(staged: DataFrame, preset: str = "as_written") -> DataFra
     for batch in cities.batches_for(preset):
         g = cities.in_batch(folded, batch)
         batch_name = F.when(g, F.lit(batch.name)) if batch_name is None else batch_name.when(g, F.lit(batch.name))
-        label = cities.apply_batch(F.col("original"), batch)
+        label = cities.apply_batch("original", batch, preset)
         cleaned = F.when(g, label) if cleaned is None else cleaned.when(g, label)
     return distinct.select(batch_name.alias("batch"), "original", cleaned.alias("cleaned"))
 
