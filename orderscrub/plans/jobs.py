@@ -383,7 +383,9 @@ def merge_landing_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = tables.read_landed(spark, data_dir)
     base = cleaning.write_clean_orders(staged, postcodes, config.table_path(spark, "merge_base"))
     merged_path = config.table_path(spark, "merge_result")
-    merge.merge_drop(base, staged, landed, postcodes).write.mode("overwrite").parquet(merged_path)
+    merge.merge_drop(base, staged, landed, postcodes, config.table_path(spark, "merge_changes")).write.mode(
+        "overwrite"
+    ).parquet(merged_path)
     cleaning.missing_key_report(tables.stamp_loaded_at(landed)).write.mode("overwrite").parquet(
         config.table_path(spark, "merge_missing_key_report")
     )
