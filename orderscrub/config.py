@@ -21,8 +21,13 @@ REQUIRED_DEFAULTS = {
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "orderscrub", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A single-machine session for tests, examples and benchmarks."""
+def local_session(app_name: str = "orderscrub", cores: str = "*", shuffle_partitions: int = 8,
+                  work_folder: str | None = None) -> SparkSession:
+    """A single-machine session for tests, examples and benchmarks.
+
+    ``work_folder`` becomes ``spark.checkpoint.dir`` when given; otherwise the
+    installation's default, if any, is kept.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -34,6 +39,8 @@ def local_session(app_name: str = "orderscrub", cores: str = "*", shuffle_partit
     )
     for key, value in REQUIRED_DEFAULTS.items():
         builder = builder.config(key, value)
+    if work_folder:
+        builder = builder.config(CHECKPOINT_CONF, work_folder)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -54,24 +61,25 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder where jobs write their tables and streaming checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
-    local session without that setting gets a fresh folder of its own, which is
-    then recorded in the session so that every later job shares it.  A cluster
-    session without the setting is an error: a machine-local folder would not
-    be visible to the executors.
+    local session without that setting gets a fresh folder of its own, set as
+    the context's checkpoint folder so that every later job shares it.  A
+    cluster session without the setting is an error: a machine-local folder
+    would not be visible to the executors.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    path = tempfile.mkdtemp(prefix="orderscrub-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderscrub-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def table_path(spark: SparkSession, name: str) -> str:

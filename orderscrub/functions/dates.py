@@ -23,34 +23,27 @@ ISO_STYLE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 # English three-letter month, a space, a 1- or 2-digit day, a comma, a space, a 4-digit year.
 MONTH_NAME_STYLE = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$"
 
-# English month abbreviations in calendar order.
+# English month abbreviations in calendar order (the month-name style accepts these).
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 STYLES = ("us", "iso", "month_name")
 STYLES_AS_WRITTEN = ("us", "iso")
 
-# Where year, month and day sit in each style's pattern, and the pattern.
+# The shape each style must have, and the strict pattern that reads it.
 _LAYOUT = {
-    "us": (US_STYLE, 3, 1, 2),
-    "iso": (ISO_STYLE, 1, 2, 3),
-    "month_name": (MONTH_NAME_STYLE, 3, 1, 2),
+    "us": (US_STYLE, "M/d/yyyy"),
+    "iso": (ISO_STYLE, "yyyy-MM-dd"),
+    "month_name": (MONTH_NAME_STYLE, "MMM d, yyyy"),
 }
 
 
 def _date_sql(text: str, styles: tuple[str, ...]) -> str:
-    branches = []
-    for style in styles:
-        pattern, y, m, d = _LAYOUT[style]
-        p = sql_string(pattern)
-        month = f"regexp_extract({text}, {p}, {m})"
-        if style == "month_name":
-            months = ", ".join(f"{sql_string(name)}, {sql_string(str(i + 1))}" for i, name in enumerate(MONTH_ABBREVIATIONS))
-            month = f"try_element_at(map({months}), lower({month}))"
-        iso = (
-            f"concat(regexp_extract({text}, {p}, {y}), '-', lpad({month}, 2, '0'), '-', "
-            f"lpad(regexp_extract({text}, {p}, {d}), 2, '0'))"
-        )
-        branches.append(f"WHEN {text} RLIKE {p} THEN try_to_date({iso}, 'yyyy-MM-dd')")
+    # The shape check fixes digit counts and the whole-text match; the strict
+    # parser then rejects impossible days.  Month names are read in any case.
+    branches = [
+        f"WHEN {text} RLIKE {sql_string(_LAYOUT[style][0])} THEN try_to_date({text}, {sql_string(_LAYOUT[style][1])})"
+        for style in styles
+    ]
     return "CASE " + " ".join(branches) + " END"
 
 

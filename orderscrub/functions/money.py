@@ -37,7 +37,14 @@ ACCOUNTING_CHARS = "$,()"
 
 
 def _plain(x: str) -> str:
-    return f"CASE WHEN {x} RLIKE {sql_string(PLAIN_NUMBER)} THEN try_cast(replace({x}, ' ', '') AS DECIMAL(10,2)) END"
+    # Trim spaces, then allow one optional sign and digits with at most one dot.
+    t = f"trim({x})"
+    unsigned = f"CASE WHEN startswith({t}, '+') OR startswith({t}, '-') THEN substr({t}, 2) ELSE {t} END"
+    shape = (
+        f"translate({unsigned}, '0123456789', '') IN ('', '.') "
+        f"AND translate({unsigned}, '.', '') <> '' AND NOT contains({unsigned}, ' ')"
+    )
+    return f"CASE WHEN {shape} THEN try_cast({t} AS DECIMAL(10,2)) END"
 
 
 def _drop_usd(x: str) -> str:
@@ -76,13 +83,18 @@ TOTAL_PRICE_AS_WRITTEN = registry.define(
 
 
 def _corrected_body() -> str:
-    body = _drop_usd("translate(s, ' $()-', '')")
-    tail = sql_string(DECIMAL_TAIL)
+    # Letters other than USD make the text invalid whatever their case, so the
+    # body can be folded to lower case before USD is removed.
+    body = "replace(lower(translate(s, ' $()-', '')), 'usd', '')"
+    dots = f"translate({body}, ',', '.')"
+    tail = f"substring_index({dots}, '.', -1)"
+    valid = f"translate({body}, '0123456789.,', '') = '' AND translate({body}, '.,', '') <> ''"
     number = (
-        f"CASE WHEN {body} RLIKE {tail} THEN concat('0', translate(regexp_extract({body}, {tail}, 1), '.,', ''), "
-        f"'.', regexp_extract({body}, {tail}, 2)) ELSE concat('0', translate({body}, '.,', '')) END"
+        f"CASE WHEN contains({dots}, '.') AND length({tail}) BETWEEN 1 AND 2 "
+        f"THEN concat('0', replace(left({dots}, length({dots}) - length({tail}) - 1), '.', ''), '.', {tail}) "
+        f"ELSE concat('0', replace({dots}, '.', '')) END"
     )
-    amount = f"CASE WHEN {body} RLIKE {sql_string(DIGITS_AND_MARKS)} THEN try_cast({number} AS DECIMAL(10,2)) END"
+    amount = f"CASE WHEN {valid} THEN try_cast({number} AS DECIMAL(10,2)) END"
     return f"CASE WHEN contains(s, '(') OR contains(s, '-') THEN -({amount}) ELSE {amount} END"
 
 

@@ -21,14 +21,18 @@ from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text, trim_text
 from orderscrub.operators import survivors
 from orderscrub.operators.ids import assign_dense_ids
-from orderscrub.operators.lookup import attach_postcode, postcode_lookup
+from orderscrub.operators.lookup import attach_postcode, join_small, postcode_lookup
 from orderscrub.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS, STAGING_SCHEMA
 
 PRESETS = ("corrected", "as_written")
 
 
 def cleaned_values(preset: str = "corrected") -> dict[str, F.Column]:
-    """Column expressions that turn survivor text columns into clean values."""
+    """Column expressions that turn survivor text columns into clean values.
+
+    The city is not among them: it is mapped once per distinct raw spelling by
+    ``city_mapping`` and joined back.
+    """
     if preset == "corrected":
         return {
             "order_date": dates.parse_order_date("order_date"),
@@ -41,7 +45,6 @@ def cleaned_values(preset: str = "corrected") -> dict[str, F.Column]:
             "total_price": money.clean_total_price("total_price"),
             "discount_code": labels.clean_discount_code("discount_code"),
             "payment_method": labels.clean_payment_method("payment_method"),
-            "city": cities.standardize_city("city"),
             "order_status": labels.clean_order_status("order_status"),
         }
     if preset == "as_written":
@@ -58,7 +61,6 @@ def cleaned_values(preset: str = "corrected") -> dict[str, F.Column]:
             "total_price": money.clean_total_price_as_written("total_price"),
             "discount_code": labels.clean_discount_code_as_written("discount_code"),
             "payment_method": labels.clean_payment_method_as_written("payment_method"),
-            "city": cities.standardize_city_as_written("city"),
             "order_status": labels.clean_order_status_as_written("order_status"),
         }
     raise ValueError(f"unknown preset {preset!r}; expected one of {PRESETS}")
@@ -79,28 +81,59 @@ def missing_key_report(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "corrected") -> DataFrame:
+CITY_CLEANERS = {"corrected": cities.standardize_city, "as_written": cities.standardize_city_as_written}
+
+# Largest number of distinct raw city spellings broadcast to the executors.
+CITY_MAP_BROADCAST_LIMIT = 1_000_000
+
+
+def city_mapping(staged: DataFrame, postcodes: DataFrame | None, preset: str = "corrected") -> DataFrame:
+    """Clean city and postal code for every distinct raw city spelling.
+
+    Raw spellings repeat heavily, so the 59-branch rule chain and the lookup
+    run once per spelling instead of once per row.  The mapping is computed
+    from the city column alone (a one-column scan with a partial distinct),
+    then written to the checkpoint folder so that its size check and its use
+    read the same small result.
+    """
+    config.work_dir(staged.sparkSession)
+    distinct = staged.select(F.col("city").alias("__raw_city")).where(F.col("__raw_city").isNotNull()).distinct()
+    mapped = distinct.select("__raw_city", CITY_CLEANERS[preset]("__raw_city").alias("city"))
+    if postcodes is None:
+        mapped = mapped.withColumn("zip_code", F.lit(None).cast("string"))
+    else:
+        mapped = attach_postcode(mapped, "city", postcode_lookup(postcodes, reject_any_repeat=True), "zip_code")
+    return mapped.checkpoint(eager=True)
+
+
+def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "corrected",
+               with_city: bool = True) -> DataFrame:
     """Clean rows without id and created_at, keyed by ``order_id_key, customer_id_key``.
 
     Rows with a missing id are left out under ``corrected`` (see
     ``missing_key_report``); under ``as_written`` they form keys of their own.
     Without ``postcodes`` the ``zip_code`` column is NULL and no lookup is
-    joined; the sales reports use that form, as none of them reads the code.
+    read.  With ``with_city`` off, ``city`` and ``zip_code`` are NULL and the
+    city mapping is skipped; the sales reports use that form, as none of them
+    reads either column.
     """
+    if preset not in PRESETS:
+        raise ValueError(f"unknown preset {preset!r}")
     raw = staged.select(*RAW_TEXT_COLUMNS)
     if preset == "corrected":
         kept = survivors.keep_survivors(raw)
-    elif preset == "as_written":
-        kept = survivors.keep_survivors_as_written(raw)
     else:
-        raise ValueError(f"unknown preset {preset!r}")
+        kept = survivors.keep_survivors_as_written(raw)
     cleaned = kept.withColumns(cleaned_values(preset))
-    if postcodes is None:
-        cleaned = cleaned.withColumn("zip_code", F.lit(None).cast("string"))
-    else:
-        lookup = postcode_lookup(postcodes, reject_any_repeat=True)
-        cleaned = attach_postcode(cleaned, "city", lookup, "zip_code")
-    return cleaned.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
+    if not with_city:
+        cleaned = cleaned.withColumns({"city": F.lit(None).cast("string"), "zip_code": F.lit(None).cast("string")})
+        return cleaned.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
+    mapping = city_mapping(staged, postcodes, preset)
+    joined = join_small(
+        cleaned.withColumnRenamed("city", "__raw_city").drop("zip_code"), mapping, ["__raw_city"], "left",
+        max_rows=CITY_MAP_BROADCAST_LIMIT,
+    )
+    return joined.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
 
 
 def clean_keys(staged: DataFrame, preset: str = "corrected") -> DataFrame:

@@ -2,6 +2,7 @@
 
 The clean rows are computed once and written to the work folder; every
 report then reads that table, so the cleaning pipeline runs a single time.
+No report reads the city or postal code, so those are left out.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ REPORTS = {
 def refresh(spark: SparkSession, staged: DataFrame, folder: str) -> DataFrame:
     """Write the clean rows and the five report tables under ``folder``; return the KPI row."""
     clean_path = f"{folder}/clean_rows"
-    cleaning.clean_rows(staged, None).write.mode("overwrite").parquet(clean_path)
+    cleaning.clean_rows(staged, None, with_city=False).write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     for name, build in REPORTS.items():
         build(clean).write.mode("overwrite").parquet(f"{folder}/{name}")

@@ -31,8 +31,8 @@ def _postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str, preset: str = "corrected") -> DataFrame:
-    """Clean rows for the reports: no id, no created_at, and no postal code (none reads it)."""
-    return cleaning.clean_rows(_staged(spark, data_dir), None, preset)
+    """Clean rows for the reports: no id or created_at, and no city or postal code (none reads them)."""
+    return cleaning.clean_rows(_staged(spark, data_dir), None, preset, with_city=False)
 
 
 # City rules -----------------------------------------------------------------

@@ -23,9 +23,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A source stored as one large Parquet row group is read by a single task,
     which would leave the rest of the cluster idle until the first shuffle.
-    Such an input is split round-robin across the default parallelism.  An
-    input that already has enough partitions, as any large multi-file table
-    does, is returned untouched, so this costs nothing at scale.
+    Such an input is split round-robin across the default parallelism (Spark
+    sorts each input partition first so a retried task sends the same rows to
+    the same place).  An input that already has enough partitions, as any
+    large multi-file table does, is returned untouched, so this costs nothing
+    at scale.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
