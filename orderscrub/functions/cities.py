@@ -284,6 +284,44 @@ def standardize_city_as_written(c: ColumnOrName) -> Column:
     return registry.call(STANDARDIZE_CITY_AS_WRITTEN, c)
 
 
+def rule_ids(batches: tuple[Batch, ...], patches: tuple[Branch, ...] = CITY_PATCHES) -> list[tuple[str, int, str]]:
+    """Every rule as (batch name, 1-based branch number, label); patches form the batch ``patch``."""
+    out = [("patch", i + 1, p.label) for i, p in enumerate(patches)]
+    for b in batches:
+        out += [(b.name, i + 1, br.label) for i, br in enumerate(b.branches)]
+    return out
+
+
+def deciding_rule_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branch, ...] = CITY_PATCHES,
+                      trim: bool = True) -> str:
+    """SQL naming the rule that decides a value, as ``batch:branch``; a covered but unmatched
+    value gives ``batch:0`` and a value outside every batch NULL."""
+    value = f"trim({raw})" if trim else raw
+    folded = f"lower({value})"
+    whens = [f"WHEN {folded} RLIKE {sql_string(branch_regex(p))} THEN 'patch:{i + 1}'" for i, p in enumerate(patches)]
+    for batch in batches:
+        guard = _guard_sql(folded, batch)
+        whens += [
+            f"WHEN {guard} AND {folded} RLIKE {sql_string(branch_regex(br))} THEN '{batch.name}:{i + 1}'"
+            for i, br in enumerate(batch.branches)
+        ]
+        whens.append(f"WHEN {guard} THEN '{batch.name}:0'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+DECIDING_RULE = {
+    "corrected": registry.define("scrub_city_rule_corrected", "s STRING", "STRING",
+                                 deciding_rule_sql("s", CITY_BATCHES, CITY_PATCHES, trim=True)),
+    "as_written": registry.define("scrub_city_rule_as_written", "s STRING", "STRING",
+                                  deciding_rule_sql("s", CITY_BATCHES_AS_WRITTEN, CITY_PATCHES, trim=False)),
+}
+
+
+def deciding_rule(c: ColumnOrName, preset: str = "corrected") -> Column:
+    """``batch:branch`` of the rule that decides the city (see ``deciding_rule_sql``)."""
+    return registry.call(DECIDING_RULE[preset], c)
+
+
 def canonical_cities(batches: tuple[Batch, ...] = CITY_BATCHES) -> list[str]:
     """The labels the rules can produce, sorted."""
     labels = {br.label for b in batches for br in b.branches} | {p.label for p in CITY_PATCHES}

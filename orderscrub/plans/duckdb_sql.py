@@ -433,6 +433,57 @@ JOIN (SELECT lower(rtrim(product_name, ' ')) AS name FROM clean WHERE product_na
   ON lower(rtrim(c.product_name, ' ')) = t.name
 """)
 
+
+
+def _deciding_rule(x: str) -> str:
+    value = trim(x)
+    folded = f"lower({value})"
+    whens = [f"WHEN {_branch(folded, p)} THEN 'patch:{i + 1}'" for i, p in enumerate(_cities.CITY_PATCHES)]
+    for b in _cities.CITY_BATCHES:
+        whens += [f"WHEN {_guard(folded, b)} AND {_branch(folded, br)} THEN '{b.name}:{i + 1}'"
+                  for i, br in enumerate(b.branches)]
+        whens.append(f"WHEN {_guard(folded, b)} THEN '{b.name}:0'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+_RULES = [("patch", i + 1, p.label) for i, p in enumerate(_cities.CITY_PATCHES)] + [
+    (b.name, i, (b.branches[i - 1].label if i else None))
+    for b in _cities.CITY_BATCHES for i in range(len(b.branches) + 1)
+]
+_RULE_ROWS = ", ".join(f"({_q(b)}, {i}, {_q(lbl) if lbl else 'NULL'})" for b, i, lbl in _RULES)
+CITY_RULE_COVERAGE_SQL = f"""
+WITH rules(batch, branch, label) AS (VALUES {_RULE_ROWS}),
+decided AS (
+  SELECT {_deciding_rule('city')} AS rule, count(*) AS n FROM staged_orders GROUP BY city)
+SELECT r.batch, CAST(r.branch AS INTEGER) AS branch, r.label,
+       CAST(coalesce(sum(d.n), 0) AS BIGINT) AS rows, CAST(count(d.rule) AS BIGINT) AS spellings
+FROM rules r LEFT JOIN decided d ON d.rule = r.batch || ':' || CAST(r.branch AS VARCHAR)
+GROUP BY r.batch, r.branch, r.label
+"""
+
+PARSE_FAILURE_REPORT_SQL = f"""
+WITH keyed AS (
+  SELECT lower({trim('order_id')}) AS ok, lower({trim('customer_id')}) AS ck, *
+  FROM staged_orders WHERE {trim('order_id')} <> '' AND {trim('customer_id')} <> ''),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ok, ck ORDER BY {_SURVIVOR_ORDER}) AS rn FROM keyed) r WHERE rn = 1)
+SELECT {trim('order_id')} AS order_id, {trim('customer_id')} AS customer_id, 'order_date' AS column_name,
+       order_date AS raw_value FROM kept WHERE {trim('order_date')} <> '' AND ({parse_date('order_date')}) IS NULL
+UNION ALL
+SELECT {trim('order_id')}, {trim('customer_id')}, 'ship_date', ship_date FROM kept
+  WHERE {trim('ship_date')} <> '' AND ({parse_date('ship_date')}) IS NULL
+UNION ALL
+SELECT {trim('order_id')}, {trim('customer_id')}, 'quantity', quantity FROM kept
+  WHERE {trim('quantity')} <> '' AND ({parse_int('quantity')}) IS NULL
+UNION ALL
+SELECT {trim('order_id')}, {trim('customer_id')}, 'unit_price', unit_price FROM kept
+  WHERE {trim('unit_price')} <> '' AND ({money_corrected('unit_price')}) IS NULL
+UNION ALL
+SELECT {trim('order_id')}, {trim('customer_id')}, 'total_price', total_price FROM kept
+  WHERE {trim('total_price')} <> '' AND ({money_corrected('total_price')}) IS NULL
+"""
+
 # Every query with a reference statement, by query name.
 QUERIES: dict[str, str] = {
     "city_batch_a": CITY_BATCH_A_SQL,
@@ -492,4 +543,6 @@ QUERIES: dict[str, str] = {
     "distinct_order_keys": DISTINCT_ORDER_KEYS_SQL,
     "reconcile_load_counts": RECONCILE_LOAD_COUNTS_SQL,
     "approx_frequent_cities": APPROX_FREQUENT_CITIES_SQL,
+    "city_rule_coverage": CITY_RULE_COVERAGE_SQL,
+    "parse_failure_report": PARSE_FAILURE_REPORT_SQL,
 }

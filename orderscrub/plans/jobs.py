@@ -284,6 +284,16 @@ def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and spellings each corrected city rule decides, dead rules included."""
+    return profiles.city_rule_coverage(_staged(spark, data_dir), "corrected")
+
+
+def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean keys whose surviving date, quantity or price text fails its parser."""
+    return profiles.parse_failures(_staged(spark, data_dir))
+
+
 def approx_frequent_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_frequent_cities(_staged(spark, data_dir))
 

@@ -217,3 +217,52 @@ def approx_frequent_cities(staged: DataFrame, share: float = 0.01) -> DataFrame:
     total = staged.agg(F.count(F.lit(1)).alias("__n"))
     joined = counted.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one")
     return joined.where(F.col("count_estimate") > F.col("__n") * F.lit(share)).select("city", "count_estimate")
+
+
+def city_rule_coverage(staged: DataFrame, preset: str = "corrected") -> DataFrame:
+    """Raw rows and distinct spellings decided by each city rule, dead rules included.
+
+    Rules are counted per distinct raw spelling first (a partial aggregate on
+    the city column), so the rule chain runs once per spelling.  Every rule of
+    the preset appears, with zero rows if nothing reaches it; ``branch`` 0 of a
+    batch counts values the batch covers but no branch matches.
+    """
+    spark = staged.sparkSession
+    counted = staged.groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
+    decided = counted.select(cities.deciding_rule("city", preset).alias("__rule"), "rows").where(
+        F.col("__rule").isNotNull()
+    )
+    per_rule = decided.groupBy("__rule").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("spellings")
+    )
+    batches = cities.batches_for(preset)
+    rules = cities.rule_ids(batches) + [(b.name, 0, None) for b in batches]
+    catalogue = spark.createDataFrame(rules, "batch string, branch int, label string").withColumn(
+        "__rule", F.concat_ws(":", "batch", F.col("branch").cast("string"))
+    )
+    return join_small(catalogue, per_rule, ["__rule"], "left", max_rows=10_000).select(
+        "batch", "branch", "label",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("spellings", F.lit(0)).cast("bigint").alias("spellings"),
+    )
+
+
+def parse_failures(staged: DataFrame) -> DataFrame:
+    """Clean-table survivors whose non-blank date, quantity or price text fails its parser.
+
+    One row per clean key and failing column, with the raw text, so partly
+    unusable rows can be reviewed beside the missing-key quarantine.
+    """
+    from orderscrub.operators import survivors
+
+    kept = survivors.keep_survivors(staged.select(*RAW_TEXT_COLUMNS))
+    parsed_cols = list(CORRECTED_PARSERS)
+    long = kept.select("order_id", "customer_id", *parsed_cols).unpivot(
+        ["order_id", "customer_id"], parsed_cols, "column_name", "raw_value"
+    )
+    failed = None
+    for name, parser in CORRECTED_PARSERS.items():
+        cond = (F.col("column_name") == F.lit(name)) & parser(F.col("raw_value")).isNull()
+        failed = cond if failed is None else failed | cond
+    present = F.col("raw_value").isNotNull() & (F.trim("raw_value") != F.lit(""))
+    return long.where(present & failed)
