@@ -124,6 +124,16 @@ def strict_amount(c: ColumnOrName) -> Column:
     ).otherwise(parsed)
 
 
+def apply_sign(amount: ColumnOrName, text: ColumnOrName) -> Column:
+    """Negate an amount when its raw text starts with ``(`` (accounting brackets).
+
+    A conditional negation keeps the amount's decimal type; multiplying by -1
+    would widen it.
+    """
+    a, t = _col(amount), _col(text)
+    return F.when(t.startswith("("), -a).otherwise(a)
+
+
 def accounting_amount(c: ColumnOrName) -> Column:
     """Strip ``$ , ( )``, cast as a plain number, and negate a leading ``(``."""
     return registry.call(ACCOUNTING_AMOUNT, c)
