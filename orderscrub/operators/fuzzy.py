@@ -2,7 +2,7 @@
 
 An alternative to hand-written spelling rules: every distinct raw value is
 compared with every canonical name using Spark's built-in ``levenshtein``.
-The canonical list is a small reference table; its size is checked before it
+The canonical list is a small lookup table; its size is checked before it
 is broadcast, and the raw side is reduced to distinct values first, so the
 work grows with the number of distinct spellings times the (bounded) number
 of names.

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, in DuckDB's dialect.
+"""Expected-result SQL for the queries, in DuckDB's dialect.
 
 Each constant states, as plain SQL over views named after the tables
 (``staged_orders``, ``landed_orders``, ``city_postcodes``), what one query
@@ -484,7 +484,7 @@ SELECT {trim('order_id')}, {trim('customer_id')}, 'total_price', total_price FRO
   WHERE {trim('total_price')} <> '' AND ({money_corrected('total_price')}) IS NULL
 """
 
-# Every query with a reference statement, by query name.
+# Every query with an expected-result statement, by query name.
 QUERIES: dict[str, str] = {
     "city_batch_a": CITY_BATCH_A_SQL,
     "city_batch_b": CITY_BATCH_B_SQL,

@@ -19,7 +19,7 @@ from orderscrub.operators import profiling
 from orderscrub.operators.lookup import join_small, postcode_lookup
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 
-# Column cleaners under the corrected rules, by raw column; used to judge
+# Column cleaners under the corrected rules, by raw column; used to decide
 # which values a parser rejects.
 CORRECTED_PARSERS: dict[str, Callable[[Column], Column]] = {
     "order_date": dates.parse_order_date,

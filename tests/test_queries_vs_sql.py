@@ -1,4 +1,4 @@
-"""Every query with a reference statement equals DuckDB's answer over the same tables."""
+"""Every query with an expected-result statement equals DuckDB's answer over the same tables."""
 
 import os
 
