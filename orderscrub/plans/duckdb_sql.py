@@ -484,6 +484,24 @@ SELECT {trim('order_id')}, {trim('customer_id')}, 'total_price', total_price FRO
   WHERE {trim('total_price')} <> '' AND ({money_corrected('total_price')}) IS NULL
 """
 
+def _preview_city_rules() -> str:
+    folded = "lower(original)"
+    batches = _cities.CITY_BATCHES_AS_WRITTEN
+    name = "CASE " + " ".join(f"WHEN {_guard(folded, b)} THEN {_q(b.name)}" for b in batches) + " END"
+    cleaned = "CASE " + " ".join(f"WHEN {_guard(folded, b)} THEN {city_batch('original', b)}" for b in batches) + " END"
+    return f"SELECT {name} AS batch, original, {cleaned} AS cleaned FROM (SELECT DISTINCT city AS original FROM staged_orders) d"
+
+
+PREVIEW_CITY_RULES_SQL = _preview_city_rules()
+
+UNMAPPED_CITY_REPORT_SQL = f"""
+SELECT city, count(*) AS rows
+FROM (SELECT {city('city', True)} AS city FROM staged_orders) s
+WHERE NOT EXISTS (SELECT 1 FROM city_postcodes l
+                  WHERE l.city IS NOT NULL AND lower(trim(l.city, ' ')) = lower(trim(s.city, ' ')))
+GROUP BY city
+"""
+
 # Every query with an expected-result statement, by query name.
 QUERIES: dict[str, str] = {
     "city_batch_a": CITY_BATCH_A_SQL,
@@ -544,5 +562,7 @@ QUERIES: dict[str, str] = {
     "reconcile_load_counts": RECONCILE_LOAD_COUNTS_SQL,
     "approx_frequent_cities": APPROX_FREQUENT_CITIES_SQL,
     "city_rule_coverage": CITY_RULE_COVERAGE_SQL,
+    "preview_city_rules": PREVIEW_CITY_RULES_SQL,
+    "unmapped_city_report": UNMAPPED_CITY_REPORT_SQL,
     "parse_failure_report": PARSE_FAILURE_REPORT_SQL,
 }

@@ -153,3 +153,23 @@ def test_city_previews_agree_with_standardisation(spark, small_dir):
         if r["batch"] is None:
             assert written[r["original"]] is None or r["original"].lower().startswith("bimringham")
     assert {b.name for b in cities.CITY_BATCHES} >= {r["batch"] for r in preview if r["batch"]}
+
+
+def test_assign_dense_ids_query(spark, small_dir):
+    out = jobs.assign_dense_ids(spark, small_dir)
+    n = out.count()
+    assert sorted(r[0] for r in out.select("id").collect()) == list(range(1, n + 1))
+    assert out.select(F.lower("order_id"), F.lower("customer_id")).distinct().count() == n
+
+
+def test_refresh_sales_dashboard_writes_every_report(spark, small_dir):
+    from orderscrub import config
+    from orderscrub.plans import dashboard
+
+    kpi = jobs.refresh_sales_dashboard(spark, small_dir)
+    assert Counter(map(tuple, kpi.collect())) == Counter(map(tuple, jobs.kpi_summary(spark, small_dir).collect()))
+    folder = config.table_path(spark, "dashboard")
+    for name in dashboard.REPORTS:
+        written = spark.read.parquet(f"{folder}/{name}")
+        direct = getattr(jobs, name)(spark, small_dir)
+        assert Counter(map(tuple, written.select(*direct.columns).collect())) == Counter(map(tuple, direct.collect()))
