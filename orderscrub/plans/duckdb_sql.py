@@ -374,13 +374,14 @@ def _over_clean(body: str) -> str:
 
 
 KPI_SUMMARY_SQL = _over_clean("""
-SELECT CAST(coalesce(sum(total_price), 0) AS DECIMAL(20,2)) AS total_revenue,
-       count(DISTINCT lower(order_id)) AS total_orders,
-       CAST(CASE WHEN count(DISTINCT lower(order_id)) > 0 THEN
-         round(CAST(coalesce(sum(total_price), 0) AS DECIMAL(38,6)) / count(DISTINCT lower(order_id)), 2) END
+SELECT CAST(cents AS DECIMAL(38,0)) * 0.01 AS total_revenue, orders AS total_orders,
+       CAST(CASE WHEN orders > 0 THEN
+         CAST(sign(cents) * ((abs(cents) * 2 + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.01 END
          AS DECIMAL(20,2)) AS avg_order_value,
-       count(DISTINCT lower(customer_id)) AS total_customers
-FROM clean
+       customers AS total_customers
+FROM (SELECT CAST(coalesce(sum(total_price), 0) * 100 AS HUGEINT) AS cents,
+             count(DISTINCT lower(order_id)) AS orders, count(DISTINCT lower(customer_id)) AS customers
+      FROM clean) t
 """)
 MONTHLY_REVENUE_SQL = _over_clean(
     "SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue "
