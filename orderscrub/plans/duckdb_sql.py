@@ -411,6 +411,18 @@ PRODUCT_PERFORMANCE_SQL = _over_clean("""
 SELECT product_id, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units_sold
 FROM clean GROUP BY product_id ORDER BY revenue DESC NULLS LAST, product_id ASC NULLS FIRST LIMIT 10
 """)
+PAYMENT_METHOD_MONTHLY_SQL = _over_clean("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, payment_method, count(*) AS orders,
+       CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+FROM clean GROUP BY 1, 2
+""")
+REPEAT_CUSTOMER_RATE_SQL = _over_clean("""
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n > 1) AS DOUBLE) / count(*) AS repeat_rate
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, lower(customer_id) AS c,
+             count(DISTINCT lower(order_id)) AS n FROM clean GROUP BY 1, 2) t
+GROUP BY month
+""")
 ORDER_DATE_NULL_PROFILE_SQL = _over_clean("""
 SELECT count(*) AS total_records, count(order_date) AS records_with_dates,
        count(*) - count(order_date) AS records_with_null_dates FROM clean
@@ -563,6 +575,8 @@ QUERIES: dict[str, str] = {
     "reconcile_load_counts": RECONCILE_LOAD_COUNTS_SQL,
     "approx_frequent_cities": APPROX_FREQUENT_CITIES_SQL,
     "city_rule_coverage": CITY_RULE_COVERAGE_SQL,
+    "payment_method_monthly": PAYMENT_METHOD_MONTHLY_SQL,
+    "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "preview_city_rules": PREVIEW_CITY_RULES_SQL,
     "unmapped_city_report": UNMAPPED_CITY_REPORT_SQL,
     "parse_failure_report": PARSE_FAILURE_REPORT_SQL,

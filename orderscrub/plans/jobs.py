@@ -324,6 +324,16 @@ def customer_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_order_trend(_clean(spark, data_dir))
 
 
+def payment_method_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per payment method and month: the payment trend of the dashboard."""
+    return reports.payment_method_monthly(_clean(spark, data_dir))
+
+
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's customers who placed more than one order that month."""
+    return reports.repeat_customer_rate(_clean(spark, data_dir))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_performance(_clean(spark, data_dir), 10)
 

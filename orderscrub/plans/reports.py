@@ -98,6 +98,31 @@ def customer_order_trend(clean: DataFrame) -> DataFrame:
     )
 
 
+def payment_method_monthly(clean: DataFrame) -> DataFrame:
+    """Clean rows and revenue per calendar month and exact payment method (NULLs as their own groups)."""
+    return clean.groupBy(_month(), F.col("payment_method")).agg(
+        F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue")
+    )
+
+
+def repeat_customer_rate(clean: DataFrame) -> DataFrame:
+    """Per month: active customers, those with more than one distinct order, and their share.
+
+    Two partial-then-final aggregates: orders per (month, customer), then
+    customers per month; ids compare ignoring case.
+    """
+    per_customer = clean.groupBy(_month(), F.lower("customer_id").alias("__customer")).agg(
+        F.count_distinct(F.lower("order_id")).alias("__orders")
+    )
+    monthly = per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("__orders") > 1, F.lit(1))).alias("repeat_customers"),
+    )
+    return monthly.withColumn(
+        "repeat_rate", F.col("repeat_customers").cast("double") / F.col("customers").cast("double")
+    )
+
+
 def product_performance(clean: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` products by revenue with units sold (a bounded top-k, not a full sort)."""
     grouped = clean.groupBy("product_id").agg(
