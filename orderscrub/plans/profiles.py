@@ -156,8 +156,10 @@ def late_arrival_report(staged: DataFrame, days: int = 30) -> DataFrame:
 def data_quality_scorecard(staged: DataFrame) -> DataFrame:
     """One row per raw text column: NULLs, blanks, values the corrected parser rejects, distinct values.
 
-    All 15 columns are profiled by one aggregate over the table; the distinct
-    counts share it as exact distinct aggregates.
+    The counts come from one aggregate over the table.  The exact distinct
+    counts come from narrow ``(column, value)`` pairs, de-duplicated with a
+    partial aggregate before the shuffle, rather than from fifteen distinct
+    aggregates, which would copy every wide row once per column.
     """
     aggs = []
     for i, c in enumerate(RAW_TEXT_COLUMNS):
@@ -171,7 +173,6 @@ def data_quality_scorecard(staged: DataFrame) -> DataFrame:
             aggs.append(F.count(F.when(rejected, F.lit(1))).alias(f"u{i}"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"u{i}"))
-        aggs.append(F.count_distinct(col).alias(f"d{i}"))
     wide = staged.agg(*aggs)
     rows = F.array(*[
         F.struct(
@@ -179,11 +180,19 @@ def data_quality_scorecard(staged: DataFrame) -> DataFrame:
             F.col(f"n{i}").cast("bigint").alias("null_count"),
             F.col(f"b{i}").cast("bigint").alias("blank_count"),
             F.col(f"u{i}").cast("bigint").alias("unparseable_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
         )
         for i, c in enumerate(RAW_TEXT_COLUMNS)
     ])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    counts = wide.select(F.explode(rows).alias("r")).select("r.*")
+    pairs = staged.select(*RAW_TEXT_COLUMNS).unpivot([], RAW_TEXT_COLUMNS, "column_name", "value")
+    distinct = (
+        pairs.where(F.col("value").isNotNull()).distinct()
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    return counts.join(F.broadcast(distinct), "column_name", "left").select(
+        "column_name", "null_count", "blank_count", "unparseable_count",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+    )
 
 
 def duplicate_key_report(staged: DataFrame) -> DataFrame:
