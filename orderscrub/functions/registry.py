@@ -61,8 +61,6 @@ def _ensure(spark: SparkSession, name: str) -> None:
 
 def call(name: str, *cols: Column | str) -> Column:
     """Call a defined SQL function on columns of the active session."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
+    spark = SparkSession.getActiveSession() or SparkSession.active()
     _ensure(spark, name)
     return F.call_function(name, *[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     large multi-file table does, is returned untouched, so this costs nothing
     at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
