@@ -2,8 +2,9 @@
 
 ``clean_orders`` builds the typed clean order table from the staged export in
 one pass: keep one survivor per order key (a partial-then-final aggregate),
-clean every column with JVM-side expressions, attach the postal code through a
-size-checked broadcast join, and number the rows with dense ids.
+clean every column with JVM-side expressions, map cities and their postal
+codes once per distinct spelling and join them back through a size-checked
+broadcast, and number the rows with dense ids.
 
 Two presets exist.  ``corrected`` (default) applies fixed rules; ``as_written``
 reproduces what the original cleaning script computes, defects included.
@@ -22,7 +23,7 @@ from orderscrub.functions.text import clean_product_field, parse_int_text, trim_
 from orderscrub.operators import survivors
 from orderscrub.operators.ids import assign_dense_ids
 from orderscrub.operators.lookup import attach_postcode, join_small, postcode_lookup
-from orderscrub.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS, STAGING_SCHEMA
+from orderscrub.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS
 
 PRESETS = ("corrected", "as_written")
 
@@ -172,7 +173,3 @@ def write_clean_orders(staged: DataFrame, postcodes: DataFrame, clean_path: str,
         missing_key_report(staged).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(clean_path)
 
-
-def read_staged(spark, path: str) -> DataFrame:
-    """Staged raw rows with the declared staging schema."""
-    return spark.read.schema(STAGING_SCHEMA).parquet(path)
