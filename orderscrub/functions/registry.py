@@ -49,9 +49,18 @@ def definition(name: str) -> SqlFunction:
 
 
 def register_all(spark: SparkSession) -> None:
-    """Register every defined function in ``spark`` (idempotent)."""
-    for fn in _DEFINITIONS.values():
-        spark.sql(fn.ddl())
+    """Register every defined function in ``spark`` (idempotent).
+
+    Streaming micro-batches run on a clone of the session that started the
+    query; the clone sees the functions registered before the start, and a
+    ``foreachBatch`` handler calls this on its batch's session to be sure.
+    """
+    from orderscrub.functions import load_all
+
+    load_all()
+    for fn in list(_DEFINITIONS.values()):
+        if not spark.catalog.functionExists(fn.name):
+            spark.sql(fn.ddl())
 
 
 def _ensure(spark: SparkSession, name: str) -> None:
