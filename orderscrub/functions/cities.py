@@ -12,8 +12,10 @@ in the last one.
 
 Two presets:
 
-* ``corrected`` trims spaces first, lets values no batch covers pass through,
-  and spells three patterns with Latin letters.
+* ``corrected`` trims spaces first, reads Cyrillic look-alike letters as the
+  Latin letters they imitate (so ``Lisbоn`` with a Cyrillic ``о`` is Lisbon),
+  lets values no batch covers pass through, and spells three patterns with
+  Latin letters.
 * ``as_written`` reproduces the original script: no trimming, values outside
   every batch (initials J and K, leading spaces, digits) become NULL, and the
   three patterns keep the Cyrillic look-alike letters they were typed with.
@@ -137,8 +139,13 @@ CITY_BATCHES_AS_WRITTEN = (
 # become Birmingham, whatever the batches said.
 CITY_PATCHES = (_b("Birmingham", "bimringham"),)
 
-# Cyrillic look-alike letters and the Latin letters they imitate.
-LOOKALIKES = {"е": "e", "о": "o"}
+# Lower-case Cyrillic letters that look like Latin ones, and the Latin letters they imitate.
+LOOKALIKES = {
+    "а": "a", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j",
+    "о": "o", "р": "p", "ԛ": "q", "ѕ": "s", "ԝ": "w", "х": "x", "у": "y",
+}
+LOOKALIKE_FROM = "".join(LOOKALIKES)
+LOOKALIKE_TO = "".join(LOOKALIKES.values())
 
 
 def _latin(text: str) -> str:
@@ -208,11 +215,18 @@ def batch_sql(raw: str, batch: Batch) -> str:
     return f"CASE {whens} ELSE {raw} END"
 
 
+def _folded_sql(value: str, latin: bool) -> str:
+    folded = f"lower({value})"
+    if latin:
+        folded = f"translate({folded}, {sql_string(LOOKALIKE_FROM)}, {sql_string(LOOKALIKE_TO)})"
+    return folded
+
+
 def canonicalize_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branch, ...] = CITY_PATCHES,
-                     trim: bool = True, uncovered_passes: bool = True) -> str:
+                     trim: bool = True, uncovered_passes: bool = True, latin: bool = False) -> str:
     """SQL for the guarded rule chain; see ``canonicalize``."""
     value = f"trim({raw})" if trim else raw
-    folded = f"lower({value})"
+    folded = _folded_sql(value, latin)
     whens = [f"WHEN {folded} RLIKE {sql_string(branch_regex(p))} THEN {sql_string(p.label)}" for p in patches]
     for batch in batches:
         guard = _guard_sql(folded, batch)
@@ -234,7 +248,7 @@ _BATCH_FUNCTIONS = {
 
 STANDARDIZE_CITY = registry.define(
     "scrub_standardize_city", "s STRING", "STRING",
-    canonicalize_sql("s", CITY_BATCHES, CITY_PATCHES, trim=True, uncovered_passes=True),
+    canonicalize_sql("s", CITY_BATCHES, CITY_PATCHES, trim=True, uncovered_passes=True, latin=True),
 )
 STANDARDIZE_CITY_AS_WRITTEN = registry.define(
     "scrub_standardize_city_as_written", "s STRING", "STRING",
@@ -262,14 +276,16 @@ def canonicalize(
     patches: tuple[Branch, ...] = CITY_PATCHES,
     trim: bool = True,
     uncovered_passes: bool = True,
+    latin: bool = False,
 ) -> Column:
     """Map raw text to a canonical label with guarded rule batches.
 
     Patches come first, then each batch's branches under its guard; a value in
     a batch that no branch matches keeps its text.  A value outside every batch
     keeps its text when ``uncovered_passes`` is set, else it becomes NULL.
+    With ``latin``, look-alike letters are read as Latin for guards and patterns.
     """
-    body = canonicalize_sql("s", batches, patches, trim, uncovered_passes)
+    body = canonicalize_sql("s", batches, patches, trim, uncovered_passes, latin)
     name = registry.define("scrub_canonicalize_" + hashlib.sha1(body.encode()).hexdigest()[:16], "s STRING", "STRING", body)
     return registry.call(name, c)
 
@@ -293,11 +309,11 @@ def rule_ids(batches: tuple[Batch, ...], patches: tuple[Branch, ...] = CITY_PATC
 
 
 def deciding_rule_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branch, ...] = CITY_PATCHES,
-                      trim: bool = True) -> str:
+                      trim: bool = True, latin: bool = False) -> str:
     """SQL naming the rule that decides a value, as ``batch:branch``; a covered but unmatched
     value gives ``batch:0`` and a value outside every batch NULL."""
     value = f"trim({raw})" if trim else raw
-    folded = f"lower({value})"
+    folded = _folded_sql(value, latin)
     whens = [f"WHEN {folded} RLIKE {sql_string(branch_regex(p))} THEN 'patch:{i + 1}'" for i, p in enumerate(patches)]
     for batch in batches:
         guard = _guard_sql(folded, batch)
@@ -311,7 +327,7 @@ def deciding_rule_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branc
 
 DECIDING_RULE = {
     "corrected": registry.define("scrub_city_rule_corrected", "s STRING", "STRING",
-                                 deciding_rule_sql("s", CITY_BATCHES, CITY_PATCHES, trim=True)),
+                                 deciding_rule_sql("s", CITY_BATCHES, CITY_PATCHES, trim=True, latin=True)),
     "as_written": registry.define("scrub_city_rule_as_written", "s STRING", "STRING",
                                   deciding_rule_sql("s", CITY_BATCHES_AS_WRITTEN, CITY_PATCHES, trim=False)),
 }

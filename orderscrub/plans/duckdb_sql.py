@@ -114,10 +114,14 @@ def city_batch(x: str, batch) -> str:
     return f"CASE {whens} ELSE {x} END"
 
 
+def _latin(folded: str) -> str:
+    return f"translate({folded}, {_q(_cities.LOOKALIKE_FROM)}, {_q(_cities.LOOKALIKE_TO)})"
+
+
 def city(x: str, corrected: bool) -> str:
     batches = _cities.CITY_BATCHES if corrected else _cities.CITY_BATCHES_AS_WRITTEN
     value = trim(x) if corrected else x
-    folded = f"lower({value})"
+    folded = _latin(f"lower({value})") if corrected else f"lower({value})"
     whens = [f"WHEN {_branch(folded, p)} THEN {_q(p.label)}" for p in _cities.CITY_PATCHES]
     for b in batches:
         whens += [f"WHEN {_guard(folded, b)} AND {_branch(folded, br)} THEN {_q(br.label)}" for br in b.branches]
@@ -450,7 +454,7 @@ JOIN (SELECT lower(rtrim(product_name, ' ')) AS name FROM clean WHERE product_na
 
 def _deciding_rule(x: str) -> str:
     value = trim(x)
-    folded = f"lower({value})"
+    folded = _latin(f"lower({value})")
     whens = [f"WHEN {_branch(folded, p)} THEN 'patch:{i + 1}'" for i, p in enumerate(_cities.CITY_PATCHES)]
     for b in _cities.CITY_BATCHES:
         whens += [f"WHEN {_guard(folded, b)} AND {_branch(folded, br)} THEN '{b.name}:{i + 1}'"

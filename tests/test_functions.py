@@ -129,6 +129,10 @@ CITY_CASES = [
     (" Paris", None, "Paris"),
     ("Avalon", "Avalon", "Avalon"),
     ("Paris (FR)", "Paris", "Paris"),
+    # Made-up spellings with Cyrillic look-alike letters (U+043E, U+0435, U+0441).
+    ("Lisbоn", "Lisbоn", "Lisbon"),
+    ("Rоme", "Rоme", "Rome"),
+    ("Сopenhagen", "Copenhagen", "Copenhagen"),
     (None, None, None),
 ]
 
