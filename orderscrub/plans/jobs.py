@@ -95,74 +95,90 @@ def fuzzy_city_match(spark: SparkSession, data_dir: str) -> DataFrame:
 # Column cleaners as value maps ---------------------------------------------
 
 def parse_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw order date beside its date under the corrected styles."""
     return profiles.value_map(_staged(spark, data_dir), "order_date", dates.parse_order_date, "order_date")
 
 
 def parse_order_date_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw order date beside the date the original script gives it."""
     return profiles.value_map(_staged(spark, data_dir), "order_date", dates.parse_order_date_as_written, "order_date")
 
 
 def parse_ship_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw ship date beside its date, read from the ship date itself."""
     return profiles.value_map(_staged(spark, data_dir), "ship_date", dates.parse_order_date, "ship_date")
 
 
 def clean_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw product triple beside its trimmed, blank-as-NULL fields."""
     return profiles.product_value_map(_staged(spark, data_dir), clean_product_field)
 
 
 def clean_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw quantity beside its integer (blank and non-integers NULL)."""
     return profiles.value_map(_staged(spark, data_dir), "quantity", parse_int_text, "quantity")
 
 
 def clean_quantity_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw quantity beside its integer, a blank counting as zero."""
     return profiles.value_map(
         _staged(spark, data_dir), "quantity", lambda c: parse_int_text(c, blank_as_zero=True), "quantity"
     )
 
 
 def clean_discount_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw discount code beside its trimmed upper-case code or NULL."""
     return profiles.value_map(_staged(spark, data_dir), "discount_code", labels.clean_discount_code, "discount_code")
 
 
 def clean_discount_code_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw discount code as the original script maps it."""
     return profiles.value_map(
         _staged(spark, data_dir), "discount_code", labels.clean_discount_code_as_written, "discount_code"
     )
 
 
 def clean_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw payment method beside its canonical label."""
     return profiles.value_map(_staged(spark, data_dir), "payment_method", labels.clean_payment_method, "payment_method")
 
 
 def clean_payment_method_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw payment method as the original script maps it."""
     return profiles.value_map(
         _staged(spark, data_dir), "payment_method", labels.clean_payment_method_as_written, "payment_method"
     )
 
 
 def clean_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw order status beside its canonical label."""
     return profiles.value_map(_staged(spark, data_dir), "order_status", labels.clean_order_status, "order_status")
 
 
 def clean_order_status_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw order status as the original script maps it."""
     return profiles.value_map(
         _staged(spark, data_dir), "order_status", labels.clean_order_status_as_written, "order_status"
     )
 
 
 def clean_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw unit price beside its amount under the corrected money rule."""
     return profiles.value_map(_staged(spark, data_dir), "unit_price", money.clean_unit_price, "unit_price")
 
 
 def clean_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw total price beside its amount under the corrected money rule."""
     return profiles.value_map(_staged(spark, data_dir), "total_price", money.clean_total_price, "total_price")
 
 
 def clean_unit_price_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw unit price beside the amount the original script computes."""
     return profiles.value_map(_staged(spark, data_dir), "unit_price", money.clean_unit_price_as_written, "unit_price")
 
 
 def clean_total_price_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw total price beside the amount the original script computes."""
     return profiles.value_map(
         _staged(spark, data_dir), "total_price", money.clean_total_price_as_written, "total_price"
     )
@@ -171,68 +187,83 @@ def clean_total_price_as_written(spark: SparkSession, data_dir: str) -> DataFram
 # Money profiling ------------------------------------------------------------
 
 def unparseable_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw unit and total prices that are no number once $ , ( ) are removed."""
     return profiles.unparseable_price_report(_staged(spark, data_dir))
 
 
 def unparseable_totals_dollar_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw total prices that are no number once only $ is removed."""
     return profiles.unparseable_totals_dollar_only(_staged(spark, data_dir))
 
 
 def preview_accounting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw total beside its accounting-stripped amount."""
     return profiles.preview_accounting_totals(_staged(spark, data_dir))
 
 
 def preview_stripped_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw prices beside their text with currency tokens, separators and dots removed."""
     return profiles.preview_stripped_money(_staged(spark, data_dir))
 
 
 def unit_price_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each exact raw unit price text occurs."""
     return profiling.value_frequency(_staged(spark, data_dir), "unit_price")
 
 
 def top_total_price_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent raw total price texts."""
     return profiling.top_k_frequent(_staged(spark, data_dir), "total_price", 20)
 
 
 def price_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows whose total differs from quantity times unit price."""
     return reports.price_consistency_check(_clean(spark, data_dir))
 
 
 # Raw profiling ---------------------------------------------------------------
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of staged rows."""
     return profiling.row_count(_staged(spark, data_dir))
 
 
 def distinct_column_values(spark: SparkSession, data_dir: str, column: str = "city") -> DataFrame:
+    """Distinct exact spellings of one staged column (city by default)."""
     if column not in RAW_TEXT_COLUMNS:
         raise ValueError(f"{column!r} is not a raw text column")
     return profiling.distinct_values(_staged(spark, data_dir), column)
 
 
 def distinct_values_folded(spark: SparkSession, data_dir: str, column: str = "payment_method") -> DataFrame:
+    """Distinct values of one staged column as a case-insensitive database sees them."""
     if column not in RAW_TEXT_COLUMNS:
         raise ValueError(f"{column!r} is not a raw text column")
     return profiling.distinct_values_folded(_staged(spark, data_dir), column)
 
 
 def product_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw product id, category and name combinations."""
     return profiling.distinct_tuples(_staged(spark, data_dir), ["product_id", "product_category", "product_name"])
 
 
 def sorted_quantity_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw quantity texts with their place in text order."""
     return profiles.sorted_quantity_values(_staged(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty staged rows by load time and content."""
     return profiles.preview_staged_rows(_staged(spark, data_dir), 20)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged column's position, type and non-null count."""
     return tables.describe_columns(_staged(spark, data_dir))
 
 
 def negative_quantity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows whose quantity is minus one."""
     return profiles.negative_quantity_rows(_staged(spark, data_dir))
 
 
@@ -255,30 +286,37 @@ def product_spot_check(spark: SparkSession, data_dir: str, product_name: str | N
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows loaded more than once with identical content."""
     return profiles.exact_duplicate_rows(_staged(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded per month and how many arrived over 30 days after their order."""
     return profiles.late_arrival_report(_staged(spark, data_dir))
 
 
 def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, blanks, parser rejects and distinct values per staged column."""
     return profiles.data_quality_scorecard(_staged(spark, data_dir))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order keys with several raw rows, and how many of those differ."""
     return profiles.duplicate_key_report(_staged(spark, data_dir))
 
 
 def missing_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows without an order or customer id, flagged, as a quarantine."""
     return cleaning.missing_key_report(_staged(spark, data_dir))
 
 
 def distinct_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trimmed order and customer id pairs, compared ignoring case."""
     return survivors.distinct_keys(_staged(spark, data_dir))
 
 
 def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the landing drop and the staging table side by side."""
     return profiling.labelled_counts(
         {"staged_orders": _staged(spark, data_dir), "landed_orders": tables.read_landed(spark, data_dir)}
     )
@@ -295,32 +333,39 @@ def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw city spellings holding more than one percent of staged rows."""
     return profiles.approx_frequent_cities(_staged(spark, data_dir))
 
 
 # Sales reports ---------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard KPI cards over the clean orders."""
     return reports.kpi_summary(_clean(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month of order date."""
     return reports.monthly_revenue(_clean(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and its share per product category."""
     return reports.revenue_by_category(_clean(spark, data_dir))
 
 
 def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and their share per order status."""
     return reports.order_status_distribution(_clean(spark, data_dir))
 
 
 def payment_method_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, share and revenue per payment method."""
     return reports.payment_method_analysis(_clean(spark, data_dir))
 
 
 def customer_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and orders per month."""
     return reports.customer_order_trend(_clean(spark, data_dir))
 
 
@@ -335,26 +380,32 @@ def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten products by revenue with units sold."""
     return reports.product_performance(_clean(spark, data_dir), 10)
 
 
 def order_date_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with and without a parsed order date."""
     return reports.order_date_null_profile(_clean(spark, data_dir))
 
 
 def ship_before_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows shipped before they were ordered."""
     return reports.ship_before_order_check(_clean(spark, data_dir))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of active customers per month."""
     return reports.approx_distinct_customers_monthly(_clean(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of order-value quartiles and high percentiles."""
     return reports.approx_order_value_quantiles(_clean(spark, data_dir))
 
 
 def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and dense id 1..n of every clean row."""
     staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
     return reports.dense_id_assignment(cleaning.clean_orders(staged, postcodes))
 
