@@ -25,19 +25,13 @@ from orderscrub.functions import registry
 from orderscrub.functions.registry import sql_string
 from orderscrub.functions.text import ColumnOrName, _col
 
-# A plain number as a strict numeric cast accepts it: optional spaces, an
-# optional sign, digits with at most one dot (at least one digit), optional spaces.
-PLAIN_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
-# What is left of a corrected amount: digits and marks, at least one digit.
-DIGITS_AND_MARKS = r"^[0-9.,]*[0-9][0-9.,]*$"
-# A last mark followed by one or two final digits: the decimal point.
-DECIMAL_TAIL = r"^(.*)[.,]([0-9]{1,2})$"
-
 ACCOUNTING_CHARS = "$,()"
 
 
 def _plain(x: str) -> str:
-    # Trim spaces, then allow one optional sign and digits with at most one dot.
+    # A plain number, as a strict numeric cast accepts it: optional spaces, an
+    # optional sign, digits with at most one dot (at least one digit), optional
+    # spaces.  Checked with character sets instead of a regular expression.
     t = f"trim({x})"
     unsigned = f"CASE WHEN startswith({t}, '+') OR startswith({t}, '-') THEN substr({t}, 2) ELSE {t} END"
     shape = (
