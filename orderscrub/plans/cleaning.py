@@ -23,7 +23,7 @@ from orderscrub.functions.text import clean_product_field, parse_int_text, trim_
 from orderscrub.operators import survivors
 from orderscrub.operators.ids import assign_dense_ids
 from orderscrub.operators.lookup import attach_postcode, join_small, postcode_lookup
-from orderscrub.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS
+from orderscrub.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_TEXT_COLUMNS
 
 PRESETS = ("corrected", "as_written")
 
@@ -171,5 +171,5 @@ def write_clean_orders(staged: DataFrame, postcodes: DataFrame, clean_path: str,
     clean_orders(staged, postcodes, preset).write.mode("overwrite").parquet(clean_path)
     if report_path is not None:
         missing_key_report(staged).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(clean_path)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
 
