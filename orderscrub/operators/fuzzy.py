@@ -2,10 +2,10 @@
 
 An alternative to hand-written spelling rules: every distinct raw value is
 compared with every canonical name using Spark's built-in ``levenshtein``.
-The canonical list is a small lookup table; its size is checked before it
-is broadcast, and the raw side is reduced to distinct values first, so the
-work grows with the number of distinct spellings times the (bounded) number
-of names.
+The canonical list is a small lookup table; its size is checked, then it is
+passed to the tasks as a single array value and each distinct raw value
+folds over it, so the work grows with the number of distinct spellings times
+the (bounded) number of names and no pairs of rows are materialised.
 """
 
 from __future__ import annotations
@@ -30,18 +30,26 @@ def nearest_names(raw: DataFrame, raw_col: str, names: DataFrame, name_col: str,
     if n > MAX_CANONICAL_NAMES:
         raise ValueError(f"more than {MAX_CANONICAL_NAMES} canonical names; use a blocking key instead")
     out_raw = f"raw_{raw_col}"
+    # The checked, bounded name list travels as one array value (a scalar
+    # subquery), and each distinct raw value folds over it; no pairs of rows
+    # are produced.
+    names_array = canon.agg(F.sort_array(F.collect_list("__name"))).scalar()
     distinct = raw.select(F.col(raw_col).alias(out_raw)).distinct()
-    present = distinct.where(F.col(out_raw).isNotNull()).withColumn("__t", F.lower(F.trim(out_raw)))
-    pairs = present.withColumn("__one", F.lit(1)).join(
-        F.broadcast(canon.withColumn("__one", F.lit(1)).withColumn("__lname", F.lower("__name"))), "__one"
+    t = F.lower(F.trim(F.col(out_raw)))
+    start = F.struct(F.lit(2**31 - 1).alias("d"), F.lit(None).cast("string").alias("n"))
+    best = F.aggregate(
+        F.col("__names"), start,
+        lambda acc, name: F.least(acc, F.struct(F.levenshtein(t, F.lower(name)).alias("d"), name.alias("n"))),
     )
-    best = pairs.groupBy(out_raw).agg(
-        F.min(F.struct(F.levenshtein("__t", "__lname").alias("d"), F.col("__name").alias("n"))).alias("__best")
+    present = (
+        distinct.where(F.col(out_raw).isNotNull())
+        .withColumn("__names", names_array)
+        .withColumn("__best", best)
     )
-    matched = best.select(
+    matched = present.select(
         out_raw,
         F.when(F.col("__best.d") <= max_distance, F.col("__best.n")).alias(name_col),
-        F.col("__best.d").cast("int").alias("distance"),
+        F.when(F.col("__best.n").isNotNull(), F.col("__best.d")).cast("int").alias("distance"),
     )
     nulls = distinct.where(F.col(out_raw).isNull()).select(
         out_raw, F.lit(None).cast("string").alias(name_col), F.lit(None).cast("int").alias("distance")

@@ -223,9 +223,8 @@ def approx_frequent_cities(staged: DataFrame, share: float = 0.01) -> DataFrame:
     spelling and map task), so they are exact, which is within any stated error.
     """
     counted = staged.groupBy("city").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = staged.agg(F.count(F.lit(1)).alias("__n"))
-    joined = counted.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one")
-    return joined.where(F.col("count_estimate") > F.col("__n") * F.lit(share)).select("city", "count_estimate")
+    total = staged.agg(F.count(F.lit(1))).scalar()
+    return counted.where(F.col("count_estimate") > total * F.lit(share)).select("city", "count_estimate")
 
 
 def city_rule_coverage(staged: DataFrame, preset: str = "corrected") -> DataFrame:

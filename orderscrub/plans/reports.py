@@ -6,8 +6,8 @@ per month and top products, plus data checks on the clean rows.
 
 Revenue is the sum of ``total_price`` over all clean rows, negative amounts
 and every status included.  A NULL group is kept as its own row.  Grand totals
-used for shares are single-row aggregates joined back through a broadcast, so
-no step gathers the grouped rows into one task.
+used for shares are scalar subqueries (a one-row aggregate evaluated once and
+used as a value), so no step gathers the grouped rows into one task.
 """
 
 from __future__ import annotations
@@ -20,13 +20,6 @@ from orderscrub.schemas import MONEY
 REVENUE = "decimal(20,2)"
 
 
-def _attach_total(grouped: DataFrame, total: DataFrame) -> DataFrame:
-    """Join a one-row total onto every grouped row (broadcast, one row)."""
-    return grouped.withColumn("__one", F.lit(1)).join(
-        F.broadcast(total.withColumn("__one", F.lit(1))), "__one"
-    ).drop("__one")
-
-
 def _revenue(col: str = "total_price") -> F.Column:
     return F.sum(F.col(col)).cast(REVENUE)
 
@@ -60,20 +53,16 @@ def revenue_by_category(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy(F.lower("product_category").alias("__cat")).agg(
         F.min("product_category").alias("product_category"), _revenue().alias("revenue")
     )
-    total = clean.agg(F.sum("total_price").alias("__total"))
-    share = F.when(
-        F.col("__total") != 0, F.col("revenue").cast("double") / F.col("__total").cast("double")
-    )
-    return _attach_total(grouped, total).select("product_category", "revenue", share.alias("share"))
+    total = clean.agg(F.sum("total_price").cast("double")).scalar()
+    share = F.when(total != 0, F.col("revenue").cast("double") / total)
+    return grouped.select("product_category", "revenue", share.alias("share"))
 
 
 def order_status_distribution(clean: DataFrame) -> DataFrame:
     """Clean rows and their share per exact order status; Delivered's share is the fulfilment rate."""
     grouped = clean.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    total = clean.agg(F.count(F.lit(1)).alias("__total"))
-    return _attach_total(grouped, total).select(
-        "order_status", "orders", (F.col("orders").cast("double") / F.col("__total").cast("double")).alias("share")
-    )
+    total = clean.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return grouped.select("order_status", "orders", (F.col("orders").cast("double") / total).alias("share"))
 
 
 def payment_method_analysis(clean: DataFrame) -> DataFrame:
@@ -81,12 +70,9 @@ def payment_method_analysis(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue")
     )
-    total = clean.agg(F.count(F.lit(1)).alias("__total"))
-    return _attach_total(grouped, total).select(
-        "payment_method",
-        "orders",
-        (F.col("orders").cast("double") / F.col("__total").cast("double")).alias("share"),
-        "revenue",
+    total = clean.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return grouped.select(
+        "payment_method", "orders", (F.col("orders").cast("double") / total).alias("share"), "revenue"
     )
 
 

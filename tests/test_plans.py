@@ -41,3 +41,11 @@ def test_reports_do_not_read_the_lookup(spark, small_dir):
 def test_top_k_is_not_a_full_sort(spark, small_dir):
     text = _plan(jobs.top_total_price_values(spark, small_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_no_pairwise_joins_in_share_reports_and_fuzzy_matching(spark, small_dir):
+    for df in (jobs.revenue_by_category(spark, small_dir), jobs.payment_method_analysis(spark, small_dir),
+               jobs.fuzzy_city_match(spark, small_dir), jobs.approx_frequent_cities(spark, small_dir)):
+        df.collect()
+        text = _plan(df)
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
