@@ -49,18 +49,22 @@ def key_columns() -> list[Column]:
 FOLDED_KEYS = [f"{k}_key" for k in KEY_COLUMNS]
 
 
-def keep_survivors(raw: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMNS) -> DataFrame:
+def keep_survivors(raw: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMNS,
+                   extra_keys: Sequence[str] = ()) -> DataFrame:
     """One row per folded key among rows with both ids present (corrected rules).
 
     Returns the folded key columns plus the survivor's raw text columns, with
-    the two ids trimmed.
+    the two ids trimmed.  ``extra_keys`` refine the grain (for example
+    ``product_id`` for one row per order line); each is folded the same way,
+    with blank and NULL values grouped together.
     """
+    extra = [F.nullif(fold_key(k), F.lit("")).alias(f"{k}_key") for k in extra_keys]
     grouped = (
         raw.where(has_key())
-        .groupBy(*key_columns())
+        .groupBy(*key_columns(), *extra)
         .agg(F.min(survivor_rank(columns)).alias(SURVIVOR))
     )
-    out = grouped.select(*FOLDED_KEYS, *survivor_columns(columns))
+    out = grouped.select(*FOLDED_KEYS, *[f"{k}_key" for k in extra_keys], *survivor_columns(columns))
     return out.withColumns({k: trim_text(k) for k in KEY_COLUMNS})
 
 

@@ -137,6 +137,26 @@ def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "co
     return joined.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
 
 
+def clean_order_lines(staged: DataFrame, postcodes: DataFrame | None) -> DataFrame:
+    """Every product line of every order, cleaned with the corrected rules.
+
+    The clean order table keeps one survivor per order and customer, so extra
+    product lines of an order are not in it.  This keeps one survivor per
+    order, customer and product id (trimmed, ignoring case; a blank or NULL
+    product id is one line of its order) and cleans it exactly like the order
+    table, city and postal code included.
+    """
+    raw = staged.select(*RAW_TEXT_COLUMNS)
+    kept = survivors.keep_survivors(raw, extra_keys=["product_id"])
+    cleaned = kept.withColumns(cleaned_values("corrected"))
+    mapping = city_mapping(staged, postcodes, "corrected")
+    joined = join_small(
+        cleaned.withColumnRenamed("city", "__raw_city").drop("zip_code"), mapping, ["__raw_city"], "left",
+        max_rows=CITY_MAP_BROADCAST_LIMIT,
+    )
+    return joined.select(*[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
+
+
 def clean_keys(staged: DataFrame, preset: str = "corrected") -> DataFrame:
     """The folded keys of the clean table, from a scan of the two id columns only."""
     ids = staged.select("order_id", "customer_id")

@@ -342,6 +342,31 @@ SELECT c.order_id, c.customer_id, c.order_date, c.ship_date, c.product_id, c.pro
 FROM cleaned c LEFT JOIN lookup l ON lower(trim(c.city, ' ')) = l.k
 """
 
+# Every product line of each order, cleaned like the order table.
+CLEAN_ORDER_LINES_SQL = f"""
+WITH keyed AS (
+  SELECT lower({trim('order_id')}) AS ok, lower({trim('customer_id')}) AS ck,
+         nullif(lower({trim('product_id')}), '') AS pk, *
+  FROM staged_orders
+  WHERE {trim('order_id')} <> '' AND {trim('customer_id')} <> ''),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ok, ck, pk ORDER BY {_SURVIVOR_ORDER}) AS rn FROM keyed),
+lookup AS (
+  SELECT lower(trim(city, ' ')) AS k, min(zip_code) AS zip_code FROM city_postcodes WHERE city IS NOT NULL GROUP BY 1),
+cleaned AS (
+  SELECT {trim('order_id')} AS order_id, {trim('customer_id')} AS customer_id,
+    {parse_date('order_date')} AS order_date, {parse_date('ship_date')} AS ship_date,
+    {product_field('product_id')} AS product_id, {product_field('product_category')} AS product_category,
+    {product_field('product_name')} AS product_name, {parse_int('quantity')} AS quantity,
+    {money_corrected('unit_price')} AS unit_price, {money_corrected('total_price')} AS total_price,
+    {discount('discount_code')} AS discount_code, {aliases('payment_method', PAYMENT_ALIASES, True)} AS payment_method,
+    {city('city', True)} AS city, {aliases('order_status', STATUS_ALIASES, True)} AS order_status
+  FROM ranked WHERE rn = 1)
+SELECT c.order_id, c.customer_id, c.order_date, c.ship_date, c.product_id, c.product_category, c.product_name,
+       c.quantity, c.unit_price, c.total_price, c.discount_code, c.payment_method, c.city, l.zip_code, c.order_status
+FROM cleaned c LEFT JOIN lookup l ON lower(trim(c.city, ' ')) = l.k
+"""
+
 # The clean table as the original script computes it, without id and created_at.
 CLEAN_ROWS_AS_WRITTEN_SQL = f"""
 WITH keyed AS (
@@ -580,6 +605,7 @@ QUERIES: dict[str, str] = {
     "approx_frequent_cities": APPROX_FREQUENT_CITIES_SQL,
     "city_rule_coverage": CITY_RULE_COVERAGE_SQL,
     "payment_method_monthly": PAYMENT_METHOD_MONTHLY_SQL,
+    "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "preview_city_rules": PREVIEW_CITY_RULES_SQL,
     "unmapped_city_report": UNMAPPED_CITY_REPORT_SQL,

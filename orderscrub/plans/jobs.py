@@ -322,6 +322,11 @@ def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product line of each order, cleaned like the order table (which keeps one line per order)."""
+    return cleaning.clean_order_lines(_staged(spark, data_dir), _postcodes(spark, data_dir))
+
+
 def city_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and spellings each corrected city rule decides, dead rules included."""
     return profiles.city_rule_coverage(_staged(spark, data_dir), "corrected")
