@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderscrub.functions import cities, dates, money
 from orderscrub.functions.text import parse_int_text
-from orderscrub.operators import profiling
+from orderscrub.operators import profiling, survivors
 from orderscrub.operators.lookup import join_small, postcode_lookup
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 
@@ -197,9 +197,7 @@ def data_quality_scorecard(staged: DataFrame) -> DataFrame:
 
 def duplicate_key_report(staged: DataFrame) -> DataFrame:
     """Order keys with several raw rows: how many rows, how many distinct rows and products."""
-    from orderscrub.operators.survivors import has_key
-
-    rows = staged.where(has_key()).select(
+    rows = staged.where(survivors.has_key()).select(
         F.lower(F.trim("order_id")).alias("order_key"),
         F.lower(F.trim("customer_id")).alias("customer_key"),
         F.struct(*RAW_TEXT_COLUMNS).alias("__row"),
@@ -261,8 +259,6 @@ def parse_failures(staged: DataFrame) -> DataFrame:
     One row per clean key and failing column, with the raw text, so partly
     unusable rows can be reviewed beside the missing-key quarantine.
     """
-    from orderscrub.operators import survivors
-
     kept = survivors.keep_survivors(staged.select(*RAW_TEXT_COLUMNS))
     parsed_cols = list(CORRECTED_PARSERS)
     long = kept.select("order_id", "customer_id", *parsed_cols).unpivot(
