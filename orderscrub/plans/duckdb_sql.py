@@ -403,7 +403,7 @@ def _over_clean(body: str) -> str:
 
 
 KPI_SUMMARY_SQL = _over_clean("""
-SELECT CAST(cents AS DECIMAL(38,0)) * 0.01 AS total_revenue, orders AS total_orders,
+SELECT CAST(CAST(cents AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS total_revenue, orders AS total_orders,
        CAST(CASE WHEN orders > 0 THEN
          CAST(sign(cents) * ((abs(cents) * 2 + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.01 END
          AS DECIMAL(20,2)) AS avg_order_value,

@@ -37,3 +37,17 @@ def test_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     ok, msg = compare(getattr(jobs, name)(spark, odd), duckdb_connection(odd), duckdb_sql.QUERIES[name])
     assert ok, msg
+
+
+_SPARK_TO_DUCKDB = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "date": "DATE",
+                    "timestamp_ntz": "TIMESTAMP"}
+
+
+def test_sql_states_the_same_columns_and_types(spark, small_dir):
+    con = duckdb_connection(small_dir)
+    for name in NAMES:
+        df = getattr(jobs, name)(spark, small_dir)
+        spark_cols = [(f.name, _SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString().upper()))
+                      for f in df.schema.fields]
+        rel = con.sql(duckdb_sql.QUERIES[name])
+        assert spark_cols == list(zip(rel.columns, [str(t) for t in rel.types])), name
