@@ -440,6 +440,10 @@ PRODUCT_PERFORMANCE_SQL = _over_clean("""
 SELECT product_id, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units_sold
 FROM clean GROUP BY product_id ORDER BY revenue DESC NULLS LAST, product_id ASC NULLS FIRST LIMIT 10
 """)
+REVENUE_BY_CITY_SQL = _over_clean("""
+SELECT city, min(zip_code) AS zip_code, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+FROM clean GROUP BY city
+""")
 PAYMENT_METHOD_MONTHLY_SQL = _over_clean("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, payment_method, count(*) AS orders,
        CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
@@ -605,6 +609,7 @@ QUERIES: dict[str, str] = {
     "approx_frequent_cities": APPROX_FREQUENT_CITIES_SQL,
     "city_rule_coverage": CITY_RULE_COVERAGE_SQL,
     "payment_method_monthly": PAYMENT_METHOD_MONTHLY_SQL,
+    "revenue_by_city": REVENUE_BY_CITY_SQL,
     "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "preview_city_rules": PREVIEW_CITY_RULES_SQL,

@@ -374,6 +374,12 @@ def customer_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_order_trend(_clean(spark, data_dir))
 
 
+def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and postal code per standardised city: the geography view of the dashboard."""
+    staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
+    return reports.revenue_by_city(cleaning.clean_rows(staged, postcodes))
+
+
 def payment_method_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per payment method and month: the payment trend of the dashboard."""
     return reports.payment_method_monthly(_clean(spark, data_dir))

@@ -76,6 +76,13 @@ def payment_method_analysis(clean: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_city(clean: DataFrame) -> DataFrame:
+    """Clean rows, revenue and postal code per standardised city (exact; NULL cities form one row)."""
+    return clean.groupBy("city").agg(
+        F.min("zip_code").alias("zip_code"), F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue")
+    )
+
+
 def customer_order_trend(clean: DataFrame) -> DataFrame:
     """Active customers and orders per calendar month (ids compared ignoring case)."""
     return clean.groupBy(_month()).agg(
