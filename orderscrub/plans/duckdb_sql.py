@@ -548,6 +548,25 @@ WHERE NOT EXISTS (SELECT 1 FROM city_postcodes l
 GROUP BY city
 """
 
+# Identical rows share a rank, so a repeat of the survivor loaded later is no change.
+SURVIVOR_CHANGE_REPORT_SQL = f"""
+WITH keyed AS (
+  SELECT lower({trim('order_id')}) AS ok, lower({trim('customer_id')}) AS ck,
+         CAST(date_trunc('month', loaded_at) AS DATE) AS load_month,
+         dense_rank() OVER (PARTITION BY lower({trim('order_id')}), lower({trim('customer_id')})
+                            ORDER BY {_SURVIVOR_ORDER}) AS r
+  FROM staged_orders WHERE {trim('order_id')} <> '' AND {trim('customer_id')} <> ''),
+per_month AS (SELECT ok, ck, load_month, min(r) AS best FROM keyed GROUP BY ok, ck, load_month),
+running AS (
+  SELECT load_month,
+         min(best) OVER (PARTITION BY ok, ck ORDER BY load_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
+         min(best) OVER (PARTITION BY ok, ck ORDER BY load_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM per_month)
+SELECT load_month, count(*) FILTER (WHERE before IS NULL) AS new_keys,
+       count(*) FILTER (WHERE before IS NOT NULL AND s <> before) AS changed_keys
+FROM running GROUP BY load_month
+"""
+
 # Every query with an expected-result statement, by query name.
 QUERIES: dict[str, str] = {
     "city_batch_a": CITY_BATCH_A_SQL,
@@ -610,6 +629,7 @@ QUERIES: dict[str, str] = {
     "city_rule_coverage": CITY_RULE_COVERAGE_SQL,
     "payment_method_monthly": PAYMENT_METHOD_MONTHLY_SQL,
     "revenue_by_city": REVENUE_BY_CITY_SQL,
+    "survivor_change_report": SURVIVOR_CHANGE_REPORT_SQL,
     "clean_order_lines": CLEAN_ORDER_LINES_SQL,
     "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "preview_city_rules": PREVIEW_CITY_RULES_SQL,

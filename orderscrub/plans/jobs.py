@@ -327,6 +327,11 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_order_lines(_staged(spark, data_dir), _postcodes(spark, data_dir))
 
 
+def survivor_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load month, order keys first seen and keys whose survivor changes, to size reprocessing."""
+    return profiles.survivor_change_report(_staged(spark, data_dir))
+
+
 def city_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and spellings each corrected city rule decides, dead rules included."""
     return profiles.city_rule_coverage(_staged(spark, data_dir), "corrected")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscrub.functions import cities, dates, money
@@ -270,3 +270,28 @@ def parse_failures(staged: DataFrame) -> DataFrame:
         failed = cond if failed is None else failed | cond
     present = F.col("raw_value").isNotNull() & (F.trim("raw_value") != F.lit(""))
     return long.where(present & failed)
+
+
+def survivor_change_report(staged: DataFrame) -> DataFrame:
+    """Per load month: order keys first seen, and existing keys whose survivor changes.
+
+    The survivor after a month is the smallest row (survivor order) loaded up
+    to the end of that month.  Rows are first reduced to the smallest row per
+    key and load month (a partial-then-final aggregate, safe for hot keys);
+    a window per key then runs over its load months only, which are few.
+    """
+    month = F.trunc(F.to_date("loaded_at"), "month").alias("load_month")
+    per_month = (
+        staged.where(survivors.has_key())
+        .groupBy(*survivors.key_columns(), month)
+        .agg(F.min(survivors.survivor_rank()).alias("__best"))
+    )
+    by_key = Window.partitionBy(*survivors.FOLDED_KEYS).orderBy("load_month")
+    running = per_month.withColumn(
+        "__survivor", F.min("__best").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("__before", F.lag("__survivor").over(by_key))
+    return running.groupBy("load_month").agg(
+        F.count(F.when(F.col("__before").isNull(), F.lit(1))).alias("new_keys"),
+        F.count(F.when(F.col("__before").isNotNull() & (F.col("__survivor") != F.col("__before")), F.lit(1)))
+        .alias("changed_keys"),
+    )
