@@ -122,7 +122,7 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         if left:
             size = len(part) - length
             part = part[:size] * base + part[length:length + size]
-            base, length = base * base, 2 * length
+            base, length = np.uint64(int(base)**2 % 2**64), 2 * length
     return mix(out)
 
 
@@ -136,6 +136,13 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def winnowed(grams: np.ndarray, least: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
+    """Places of the grams that are the least in some valid window; ``least`` is their sliding minimum."""
+    padded = np.full(len(least) + 2 * (width - 1), ~np.uint64(0))
+    padded[width - 1:width - 1 + len(least)][valid] = ~least[valid]
+    return np.flatnonzero(~sliding_min(padded, width) == grams)
+
+
 def within(first: np.ndarray, n: int, total: int) -> np.ndarray:
     """Which runs of ``n`` words lie in one text, by the number of their first word."""
     ok = np.ones(max(total - n + 1, 0), bool)
