@@ -35,7 +35,7 @@ _GRAM = 32
 _CODES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 
 #: Bytes that are sorted at a time.
-_INDEX_BYTES = 1 << 20
+_INDEX_BYTES = 1 << 19
 
 
 class RunLengthIndex:
@@ -115,7 +115,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
     def stretches(block, wanted):
         """Stretches with shared anchors, and the parts of the block with the place of each stretch."""
         found, parts = [], []
-        for ids, data, offsets in blocks.texts(block, 1 << 20):
+        for ids, data, offsets in blocks.texts(block, 1 << 19):
             at, anchor, text = windows(data, offsets)
             some = blocks.contained(anchor, wanted)
             at, anchor, text = at[some], anchor[some], text[some]
@@ -208,7 +208,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
     sent = "bucket int, block int, payload binary, texts binary"
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
     by_block = lambda df: df.groupBy("block")
-    shared = blocks.shared_anchors(dealt, n, anchors, 1 << 20)
+    shared = blocks.shared_anchors(dealt, n, anchors, 1 << 19)
     repeats = by_block(dealt).cogroup(by_block(shared)).applyInArrow(send, sent).groupBy("bucket").applyInArrow(compare, blocks._ANSWERS)
     both = shared.withColumn("kind", F.lit(0)).unionByName(repeats.withColumn("kind", F.lit(1)))
     return by_block(dealt).cogroup(by_block(both)).applyInArrow(remove, schema)
