@@ -68,7 +68,7 @@ def values(asked: pa.Table, kind: np.dtype | type = np.uint64) -> np.ndarray:
     return np.frombuffer(b"".join(asked["payload"].to_pylist()), kind)
 
 
-def texts(block: pa.Table, size: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def texts(block: pa.Table, size: int = 2 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The texts of a block by doc_id, a few megabytes at a time: ids, bytes, offsets."""
     block = block.combine_chunks().sort_by("doc_id").combine_chunks()
     if not block.num_rows:
@@ -80,7 +80,7 @@ def texts(block: pa.Table, size: int = 4 << 20) -> Iterator[tuple[np.ndarray, np
         yield ids[a:b], data[own[0]:own[-1]], own - own[0]
 
 
-def shared_anchors(docs: DataFrame, buckets: int, anchors: Callable, size: int = 4 << 20) -> DataFrame:
+def shared_anchors(docs: DataFrame, buckets: int, anchors: Callable, size: int = 2 << 20) -> DataFrame:
     """For each block the anchors in it that stand twice or more in the corpus.
 
     ``anchors`` gives for about ``size`` bytes of texts the hash of every anchor

@@ -109,7 +109,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             prints = Fingerprints(sent.value, window, gram)
             for batch in batches:
                 data, offsets = flat_bytes(batch.column("text"))
-                for a, b in slices(offsets, 4 << 20):
+                for a, b in slices(offsets, 2 << 20):
                     own, rows = offsets[a:b + 1], batch.slice(a, b - a)
                     first, marks, pairs = prints.hits(lower(data[own[0]:own[-1]]), own - own[0])
                     items = rows.column("hit_items").to_pylist()

@@ -142,7 +142,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     def sign(batches):
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
-            for a, b in slices(offsets, 4 << 20):
+            for a, b in slices(offsets, 2 << 20):
                 own = offsets[a:b + 1]
                 shingles, begin = shingle_sets(data[own[0]:own[-1]], own - own[0])
                 total = np.zeros((2, len(shingles) + 1), np.uint64)

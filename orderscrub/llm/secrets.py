@@ -157,7 +157,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
             secrets = [[] for _ in range(batch.num_rows)]
-            for a, b in slices(offsets, 4 << 20):
+            for a, b in slices(offsets, 2 << 20):
                 own = offsets[a:b + 1]
                 for text, spans in scanner.spans(data[own[0]:own[-1]], own - own[0]).items():
                     secrets[a + text] = [{"kind": rules[k].kind, "start": s, "end": e} for s, k, e in spans]

@@ -88,7 +88,7 @@ def text_tokens(data: np.ndarray, offsets: np.ndarray, tokens: WordTokens, chunk
     return out
 
 
-def count_tokens(docs: DataFrame, definition: str, limit: int = 2048, chunk: int = 8 << 20) -> DataFrame:
+def count_tokens(docs: DataFrame, definition: str, limit: int = 2048, chunk: int = 4 << 20) -> DataFrame:
     """Size of every text: doc_id, n_bytes (UTF-8), n_tokens, over_limit (more than ``limit`` tokens).
 
     ``definition`` is the text of a tokenizer's .json file.  Begin, end and
