@@ -66,17 +66,14 @@ def strip_tokens(c: ColumnOrName, chars: str = "", words: Iterable[str] = ()) ->
     return col
 
 
-# An optional sign followed by decimal digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign and decimal digits only, checked with character sets: a pattern ending in $ would let a
+# last line break pass.
+_UNSIGNED = "CASE WHEN startswith(trim(s), '+') OR startswith(trim(s), '-') THEN substr(trim(s), 2) ELSE trim(s) END"
+_INTEGER = f"WHEN {_UNSIGNED} <> '' AND translate({_UNSIGNED}, '0123456789', '') = '' THEN try_cast(trim(s) AS INT)"
 
-
-INT_TEXT = registry.define(
-    "scrub_int_text", "s STRING", "INT",
-    f"CASE WHEN trim(s) RLIKE '{INTEGER_TEXT}' THEN try_cast(trim(s) AS INT) END",
-)
+INT_TEXT = registry.define("scrub_int_text", "s STRING", "INT", f"CASE {_INTEGER} END")
 INT_TEXT_BLANK_ZERO = registry.define(
-    "scrub_int_text_blank_zero", "s STRING", "INT",
-    f"CASE WHEN trim(s) = '' THEN 0 WHEN trim(s) RLIKE '{INTEGER_TEXT}' THEN try_cast(trim(s) AS INT) END",
+    "scrub_int_text_blank_zero", "s STRING", "INT", f"CASE WHEN trim(s) = '' THEN 0 {_INTEGER} END",
 )
 
 

@@ -2,19 +2,20 @@
 
 An alternative to hand-written spelling rules: every distinct raw value is
 compared with every canonical name using Spark's built-in ``levenshtein``.
-The canonical list is a small lookup table; its size is checked, then it is
-passed to the tasks as a single array value and each distinct raw value
-folds over it, so the work grows with the number of distinct spellings times
-the (bounded) number of names and no pairs of rows are materialised.
+The canonical names are passed to the tasks as array values of bounded size and
+each distinct raw value folds over them, so the work grows with the number of
+distinct spellings times the number of names and no pairs of rows are materialised.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most canonical names accepted; beyond this the comparison would stop being cheap.
-MAX_CANONICAL_NAMES = 10_000
+# Canonical names that travel as one array value.
+NAMES_PER_ARRAY = 5_000
 
 
 def nearest_names(raw: DataFrame, raw_col: str, names: DataFrame, name_col: str, max_distance: int = 2) -> DataFrame:
@@ -26,26 +27,21 @@ def nearest_names(raw: DataFrame, raw_col: str, names: DataFrame, name_col: str,
     value gives NULL in both columns.
     """
     canon = names.where(F.col(name_col).isNotNull()).select(F.trim(F.col(name_col)).alias("__name")).distinct()
-    n = canon.limit(MAX_CANONICAL_NAMES + 1).count()
-    if n > MAX_CANONICAL_NAMES:
-        raise ValueError(f"more than {MAX_CANONICAL_NAMES} canonical names; use a blocking key instead")
+    arrays = max(1, math.ceil(canon.count() / NAMES_PER_ARRAY))
     out_raw = f"raw_{raw_col}"
-    # The checked, bounded name list travels as one array value (a scalar
-    # subquery), and each distinct raw value folds over it; no pairs of rows
-    # are produced.
-    names_array = canon.agg(F.sort_array(F.collect_list("__name"))).scalar()
+    # Names are dealt into arrays of bounded size (scalar subqueries), and each
+    # distinct raw value folds over one after the other; no pairs of rows are produced.
+    part = lambda i: canon.where(F.pmod(F.xxhash64("__name"), F.lit(arrays)) == i).agg(F.sort_array(F.collect_list("__name"))).scalar()
     distinct = raw.select(F.col(raw_col).alias(out_raw)).distinct()
     t = F.lower(F.trim(F.col(out_raw)))
     start = F.struct(F.lit(2**31 - 1).alias("d"), F.lit(None).cast("string").alias("n"))
-    best = F.aggregate(
-        F.col("__names"), start,
-        lambda acc, name: F.least(acc, F.struct(F.levenshtein(t, F.lower(name)).alias("d"), name.alias("n"))),
-    )
-    present = (
-        distinct.where(F.col(out_raw).isNotNull())
-        .withColumn("__names", names_array)
-        .withColumn("__best", best)
-    )
+    present = distinct.where(F.col(out_raw).isNotNull()).withColumn("__best", start)
+    for i in range(arrays):
+        best = F.aggregate(
+            F.col("__names"), F.col("__best"),
+            lambda acc, name: F.least(acc, F.struct(F.levenshtein(t, F.lower(name)).alias("d"), name.alias("n"))),
+        )
+        present = present.withColumn("__names", part(i)).withColumn("__best", best)
     matched = present.select(
         out_raw,
         F.when(F.col("__best.d") <= max_distance, F.col("__best.n")).alias(name_col),

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 _BUCKET, _RANK, _SIZE, _OFFSET = "__id_bucket", "__id_rank", "__id_size", "__id_offset"
 
 
+# Buckets are hashed into partitions, so a partition should get many small ones rather than none or several large ones.
+_BUCKETS_PER_PARTITION = 16
+
+
 def _bucket_count(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+    return _BUCKETS_PER_PARTITION * max(1, int(conf))
 
 
 def _bucket_of(keys: list[Column], n_buckets: int) -> Column:

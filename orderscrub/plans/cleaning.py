@@ -170,7 +170,7 @@ def with_ids_and_time(rows: DataFrame, created_at: _dt.datetime | None = None, s
     """Number clean rows 1..n by key and stamp the run time; returns the clean schema."""
     stamp = created_at or config.run_clock()
     numbered = assign_dense_ids(rows, survivors.FOLDED_KEYS, "id", start=start, keys_only=keys_only)
-    return numbered.withColumn("created_at", F.lit(stamp).cast("timestamp_ntz")).select(*CLEAN_COLUMNS)
+    return numbered.withColumn("created_at", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")).select(*CLEAN_COLUMNS)
 
 
 def clean_orders(staged: DataFrame, postcodes: DataFrame, preset: str = "corrected",

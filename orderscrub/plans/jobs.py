@@ -473,7 +473,23 @@ def merge_landing_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     merge.merge_drop(base, staged, landed, postcodes, config.table_path(spark, "merge_changes")).write.mode(
         "overwrite"
     ).parquet(merged_path)
+    # One folder for each drop, so that the report keeps what earlier drops left.
     cleaning.missing_key_report(tables.stamp_loaded_at(landed)).write.mode("overwrite").parquet(
-        config.table_path(spark, "merge_missing_key_report")
+        config.table_path(spark, "merge_missing_key_report") + "/drop=landed_orders"
     )
     return spark.read.parquet(merged_path)
+
+
+def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring order statuses and ship dates of the clean table up to date from the landed drop; return the table."""
+    from orderscrub.plans import merge
+
+    base = cleaning.write_clean_orders(_staged(spark, data_dir), _postcodes(spark, data_dir), config.table_path(spark, "status_base"))
+    path = config.table_path(spark, "status_result")
+    merge.update_statuses(base, tables.read_landed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def discount_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and average order value per discount code and month."""
+    return reports.discount_code_usage(_clean(spark, data_dir))

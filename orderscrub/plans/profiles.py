@@ -77,8 +77,8 @@ def unmapped_city_report(staged: DataFrame, postcodes: DataFrame) -> DataFrame:
     Counts every staged row, so the biggest gaps in the rules come first.
     """
     lookup = postcode_lookup(postcodes, reject_any_repeat=False).select(F.col("city_key").alias("__key"))
-    cleaned = staged.select(cities.standardize_city("city").alias("city"))
-    counted = cleaned.groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
+    spellings = staged.groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
+    counted = spellings.groupBy(cities.standardize_city("city").alias("city")).agg(F.sum("rows").alias("rows"))
     keyed = counted.withColumn("__key", F.lower(F.trim("city")))
     return join_small(keyed, lookup, ["__key"], "left_anti").drop("__key")
 
@@ -200,14 +200,15 @@ def duplicate_key_report(staged: DataFrame) -> DataFrame:
     rows = staged.where(survivors.has_key()).select(
         F.lower(F.trim("order_id")).alias("order_key"),
         F.lower(F.trim("customer_id")).alias("customer_key"),
-        F.struct(*RAW_TEXT_COLUMNS).alias("__row"),
+        *RAW_TEXT_COLUMNS,
         F.nullif(F.lower(F.trim("product_id")), F.lit("")).alias("__product"),
     )
+    different = rows.groupBy("order_key", "customer_key", "__product", *RAW_TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
     return (
-        rows.groupBy("order_key", "customer_key")
+        different.groupBy("order_key", "customer_key")
         .agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_distinct("__row").alias("distinct_rows"),
+            F.sum("__copies").alias("raw_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
             F.count_distinct("__product").alias("products"),
         )
         .where(F.col("raw_rows") > 1)
@@ -221,7 +222,7 @@ def approx_frequent_cities(staged: DataFrame, share: float = 0.01) -> DataFrame:
     spelling and map task), so they are exact, which is within any stated error.
     """
     counted = staged.groupBy("city").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = staged.agg(F.count(F.lit(1))).scalar()
+    total = counted.agg(F.sum("count_estimate")).scalar()
     return counted.where(F.col("count_estimate") > total * F.lit(share)).select("city", "count_estimate")
 
 
@@ -246,7 +247,7 @@ def city_rule_coverage(staged: DataFrame, preset: str = "corrected") -> DataFram
     catalogue = spark.createDataFrame(rules, "batch string, branch int, label string").withColumn(
         "__rule", F.concat_ws(":", "batch", F.col("branch").cast("string"))
     )
-    return join_small(catalogue, per_rule, ["__rule"], "left", max_rows=10_000).select(
+    return catalogue.join(F.broadcast(per_rule), "__rule", "left").select(
         "batch", "branch", "label",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("spellings", F.lit(0)).cast("bigint").alias("spellings"),

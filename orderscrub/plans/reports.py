@@ -53,7 +53,7 @@ def revenue_by_category(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy(F.lower("product_category").alias("__cat")).agg(
         F.min("product_category").alias("product_category"), _revenue().alias("revenue")
     )
-    total = clean.agg(F.sum("total_price").cast("double")).scalar()
+    total = grouped.agg(F.sum("revenue").cast("double")).scalar()
     share = F.when(total != 0, F.col("revenue").cast("double") / total)
     return grouped.select("product_category", "revenue", share.alias("share"))
 
@@ -61,7 +61,7 @@ def revenue_by_category(clean: DataFrame) -> DataFrame:
 def order_status_distribution(clean: DataFrame) -> DataFrame:
     """Clean rows and their share per exact order status; Delivered's share is the fulfilment rate."""
     grouped = clean.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    total = clean.agg(F.count(F.lit(1)).cast("double")).scalar()
+    total = grouped.agg(F.sum("orders").cast("double")).scalar()
     return grouped.select("order_status", "orders", (F.col("orders").cast("double") / total).alias("share"))
 
 
@@ -70,7 +70,7 @@ def payment_method_analysis(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue")
     )
-    total = clean.agg(F.count(F.lit(1)).cast("double")).scalar()
+    total = grouped.agg(F.sum("orders").cast("double")).scalar()
     return grouped.select(
         "payment_method", "orders", (F.col("orders").cast("double") / total).alias("share"), "revenue"
     )
@@ -183,3 +183,13 @@ def approx_order_value_quantiles(clean: DataFrame, quantiles=QUANTILES, accuracy
         F.col("quantile").cast("double").alias("quantile"),
         F.col("__values")[F.col("__i")].cast(MONEY).alias("total_price"),
     )
+
+
+def discount_code_usage(clean: DataFrame) -> DataFrame:
+    """Clean rows, revenue and average order value per discount code and calendar month, to measure promotions.
+
+    Rows without a code or without a date form groups of their own.
+    """
+    grouped = clean.groupBy("discount_code", _month()).agg(F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
+    average = F.round(F.col("revenue") / F.col("orders"), 2).cast("decimal(20,2)")
+    return grouped.withColumn("avg_order_value", average)

@@ -8,7 +8,6 @@ schema inference.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +17,6 @@ from orderscrub import config
 from orderscrub.schemas import LANDING_SCHEMA, POSTCODE_SCHEMA, RAW_TEXT_COLUMNS, STAGING_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A source stored as one large Parquet row group is read by a single task,
-    which would leave the rest of the cluster idle until the first shuffle.
-    Such an input is split round-robin across the default parallelism (Spark
-    sorts each input partition first so a retried task sends the same rows to
-    the same place).  An input that already has enough partitions, as any
-    large multi-file table does, is returned untouched, so this costs nothing
-    at scale.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A Parquet table, with a declared schema where one is given."""
     reader = spark.read
@@ -50,12 +27,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of raw export rows (15 text columns and ``loaded_at``)."""
-    return spread(read_parquet(spark, config.data_path(data_dir, "staged_orders"), STAGING_SCHEMA))
+    return read_parquet(spark, config.data_path(data_dir, "staged_orders"), STAGING_SCHEMA)
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landed export drop (the 15 text columns)."""
-    return spread(read_parquet(spark, config.data_path(data_dir, "landed_orders"), LANDING_SCHEMA))
+    return read_parquet(spark, config.data_path(data_dir, "landed_orders"), LANDING_SCHEMA)
 
 
 def read_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +40,20 @@ def read_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, config.data_path(data_dir, "city_postcodes"), POSTCODE_SCHEMA)
 
 
-def ingest_export_file(spark: SparkSession, path: str) -> DataFrame:
+def ingest_export_file(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a raw CSV order export into 15 nullable text columns.
 
     The file has a header line and quoted fields.  Nothing is trimmed, parsed
     or inferred; an empty field reads as NULL.  A line with the wrong number of
-    fields fails the read.
+    fields fails the read.  Lines are read by several tasks; an export whose
+    quoted fields hold line breaks needs ``multi_line``, which reads each file as a whole.
     """
     return (
         spark.read.schema(LANDING_SCHEMA)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -102,7 +80,7 @@ def write_export_file(df: DataFrame, path: str) -> None:
 def stamp_loaded_at(df: DataFrame, now: _dt.datetime | None = None, col: str = "loaded_at") -> DataFrame:
     """Add the load time, one value for the whole run (UTC wall clock)."""
     stamp = now or config.run_clock()
-    return df.withColumn(col, F.lit(stamp).cast("timestamp_ntz"))
+    return df.withColumn(col, F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def rebuild_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -232,6 +210,3 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
 
-
-def local_join(*parts: str) -> str:
-    return os.path.join(*parts)
