@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscrub.llm.arrays import flat_bytes, slices
+from orderscrub.llm.arrays import flat_bytes, mix, slices
 from orderscrub.llm.tables import text_bytes
 
 _PARTS = "bucket int, block int, payload binary"
@@ -33,11 +33,18 @@ def dealt(docs: DataFrame, block_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
     return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block")), n
 
 
-def parts(entries: np.ndarray, block: int, buckets: int) -> list[tuple[int, int, bytes]]:
-    """Rows of (bucket, block, payload) for entries that are sorted by their field ``hash``."""
-    bucket = ((entries["hash"] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1)))
-    return [(int(bucket[a]), block, entries[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(entries)])]
+def parts(entries: np.ndarray, block: int, buckets: int, texts: list[bytes] | None = None) -> list[tuple]:
+    """Rows of (bucket, block, payload) for entries by their field ``hash``; with ``texts``, also those of a bucket's entries.
+
+    Anchors are least hashes and so mostly small numbers; they are mixed before buckets are chosen.
+    """
+    bucket = (mix(entries["hash"]) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket, entries = bucket[order], entries[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1))
+    ranges = list(zip(cuts, [*cuts[1:], len(entries)]))
+    rows = [(int(bucket[a]), block, entries[a:b].tobytes()) for a, b in ranges]
+    return rows if texts is None else [(*row, b"".join([texts[i] for i in order[a:b]])) for row, (a, b) in zip(rows, ranges)]
 
 
 def table(rows: list[tuple], schema: str) -> pa.Table:

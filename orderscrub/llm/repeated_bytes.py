@@ -142,12 +142,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
         part = np.searchsorted(counts, first, "right") - 1
         texts = [raws[k][a:a + w + length - 1] for k, a, w in zip(
             part.tolist(), np.concatenate([p[3] for p in parts])[first].tolist(), found["windows"][first].tolist())]
-        rows, done = [], 0
-        for bucket, name, payload in blocks.parts(found[first], block["block"][0].as_py(), n):
-            size = len(payload) // _STRETCH.itemsize
-            rows.append((bucket, name, payload, b"".join(texts[done:done + size])))
-            done += size
-        return blocks.table(rows, sent)
+        return blocks.table(blocks.parts(found[first], block["block"][0].as_py(), n, texts), sent)
 
     def compare(received):
         found, where = blocks.gathered(received, _STRETCH)
