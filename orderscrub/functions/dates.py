@@ -75,16 +75,6 @@ def parse_date_text(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column
     return registry.call(name, c)
 
 
-def is_date(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column:
-    """1 when the text parses as a date in one of the styles, else 0 (NULL gives 0)."""
-    return parse_date_text(c, styles).isNotNull().cast("int")
-
-
-def timestamp_to_date(c: ColumnOrName) -> Column:
-    """Drop the time of day."""
-    return _col(c).cast("date")
-
-
 def month_start(c: ColumnOrName) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(_col(c), "month")

@@ -76,7 +76,12 @@ TOTAL_PRICE_AS_WRITTEN = registry.define(
 )
 
 
-def _corrected_body() -> str:
+def _is_number() -> str:
+    body = "replace(lower(translate(s, ' $()-', '')), 'usd', '')"
+    return f"coalesce(translate({body}, '0123456789.,', '') = '' AND translate({body}, '.,', '') <> '', false)"
+
+
+def _corrected_body(digits: int = 10) -> str:
     # Letters other than USD make the text invalid whatever their case, so the
     # body can be folded to lower case before USD is removed.
     body = "replace(lower(translate(s, ' $()-', '')), 'usd', '')"
@@ -88,11 +93,13 @@ def _corrected_body() -> str:
         f"THEN concat('0', replace(left({dots}, length({dots}) - length({tail}) - 1), '.', ''), '.', {tail}) "
         f"ELSE concat('0', replace({dots}, '.', '')) END"
     )
-    amount = f"CASE WHEN {valid} THEN try_cast({number} AS DECIMAL(10,2)) END"
+    amount = f"CASE WHEN {valid} THEN try_cast({number} AS DECIMAL({digits},2)) END"
     return f"CASE WHEN contains(s, '(') OR contains(s, '-') THEN -({amount}) ELSE {amount} END"
 
 
 PARSE_MONEY = registry.define("scrub_parse_money", "s STRING", "DECIMAL(10,2)", _corrected_body())
+PARSE_WIDE_NUMBER = registry.define("scrub_parse_wide_number", "s STRING", "DECIMAL(38,2)", _corrected_body(38))
+HAS_NUMBER = registry.define("scrub_has_number", "s STRING", "BOOLEAN", _is_number())
 
 
 def plain_number(c: ColumnOrName) -> Column:
@@ -164,6 +171,16 @@ def parse_money(c: ColumnOrName) -> Column:
     return registry.call(PARSE_MONEY, c)
 
 
+def has_number(c: ColumnOrName) -> Column:
+    """Whether ``parse_money``'s rule finds a number in the text, however long."""
+    return registry.call(HAS_NUMBER, c)
+
+
+def wide_number(c: ColumnOrName) -> Column:
+    """The number that ``parse_money``'s rule finds, as DECIMAL(38,2); NULL where even that is too small."""
+    return registry.call(PARSE_WIDE_NUMBER, c)
+
+
 def clean_unit_price(c: ColumnOrName) -> Column:
     """Unit price under the corrected rule."""
     return parse_money(c)

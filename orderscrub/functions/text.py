@@ -1,10 +1,7 @@
-"""Text primitives: trimming, blanks, case folding, token removal, integers."""
+"""Text primitives: trimming, blanks, case folding, integers."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,20 +49,6 @@ def fold_key(c: ColumnOrName) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def strip_tokens(c: ColumnOrName, chars: str = "", words: Iterable[str] = ()) -> Column:
-    """Delete single characters and whole words (any case) from text.
-
-    ``chars`` is a set of characters removed wherever they occur; each entry of
-    ``words`` is then removed case-insensitively.  NULL stays NULL.
-    """
-    col = _col(c)
-    if chars:
-        col = F.translate(col, chars, "")
-    for word in words:
-        col = F.regexp_replace(col, "(?i)" + re.escape(word), "")
-    return col
-
-
 # An optional sign and decimal digits only, checked with character sets: a pattern ending in $ would let a
 # last line break pass.
 _UNSIGNED = "CASE WHEN startswith(trim(s), '+') OR startswith(trim(s), '-') THEN substr(trim(s), 2) ELSE trim(s) END"

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscrub import config
-from orderscrub.functions.text import _col
 
 
 def row_count(df: DataFrame, alias: str = "total_rows") -> DataFrame:
@@ -20,15 +19,6 @@ def row_count(df: DataFrame, alias: str = "total_rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
-def null_profile(df: DataFrame, col: str | Column, names: tuple[str, str, str] = ("total", "non_null", "null")) -> DataFrame:
-    """Total, non-null and null counts of one column."""
-    c = _col(col)
-    total, non_null, null = names
-    return df.agg(F.count(F.lit(1)).alias(total), F.count(c).alias(non_null)).withColumn(
-        null, F.col(total) - F.col(non_null)
-    )
-
-
 def distinct_values(df: DataFrame, col: str, alias: str = "value") -> DataFrame:
     """Every distinct value of a column, compared exactly; NULL is one row."""
     return df.select(F.col(col).alias(alias)).distinct()
@@ -69,11 +59,6 @@ def top_k_frequent(df: DataFrame, col: str, k: int = 20) -> DataFrame:
     return freq.orderBy(F.desc("frequency"), F.asc_nulls_first(col)).limit(k)
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Total order on the given sort expressions (state the NULL order in each)."""
-    return df.orderBy(*keys)
-
-
 def preview_rows(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None) -> DataFrame:
     """A fixed sample of ``n`` rows: the first ones under a total order."""
     if order_by:

@@ -68,6 +68,16 @@ def keep_survivors(raw: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMNS,
     return out.withColumns({k: trim_text(k) for k in KEY_COLUMNS})
 
 
+def raw_survivors(raw: DataFrame) -> DataFrame:
+    """The surviving raw row of each key, text columns unchanged, to be stored and compared with later rows.
+
+    The survivor is a minimum, so the survivor of stored survivors and new rows
+    is the one that all rows together would give.
+    """
+    grouped = raw.where(has_key()).groupBy(*key_columns()).agg(F.min(survivor_rank()).alias(SURVIVOR))
+    return grouped.select(*FOLDED_KEYS, *survivor_columns())
+
+
 def raw_key_matches() -> Column:
     """Whether a raw row can be joined back to its trimmed key by an exact equality.
 

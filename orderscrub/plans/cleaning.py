@@ -22,7 +22,7 @@ from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text, trim_text
 from orderscrub.operators import survivors
 from orderscrub.operators.ids import assign_dense_ids
-from orderscrub.operators.lookup import attach_postcode, join_small, postcode_lookup
+from orderscrub.operators.lookup import attach_postcode, postcode_lookup
 from orderscrub.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_TEXT_COLUMNS
 
 PRESETS = ("corrected", "as_written")
@@ -107,6 +107,22 @@ def city_mapping(staged: DataFrame, postcodes: DataFrame | None, preset: str = "
     return mapped.checkpoint(eager=True)
 
 
+def with_clean_city(rows: DataFrame, staged: DataFrame, postcodes: DataFrame | None, preset: str) -> DataFrame:
+    """Replace the raw ``city`` of ``rows`` by the clean one and set ``zip_code``.
+
+    Distinct spellings are few next to the rows, so their mapping is broadcast.
+    Should they exceed the limit, the rules run on the rows themselves, and no
+    join on the raw city gathers a frequent name in one task.
+    """
+    mapping = city_mapping(staged, postcodes, preset)
+    if mapping.count() <= CITY_MAP_BROADCAST_LIMIT:
+        return rows.withColumnRenamed("city", "__raw_city").drop("zip_code").join(F.broadcast(mapping), "__raw_city", "left")
+    cleaned = rows.withColumn("city", CITY_CLEANERS[preset]("city"))
+    if postcodes is None:
+        return cleaned.withColumn("zip_code", F.lit(None).cast("string"))
+    return attach_postcode(cleaned, "city", postcode_lookup(postcodes, reject_any_repeat=True), "zip_code")
+
+
 def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "corrected",
                with_city: bool = True) -> DataFrame:
     """Clean rows without id and created_at, keyed by ``order_id_key, customer_id_key``.
@@ -129,11 +145,7 @@ def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "co
     if not with_city:
         cleaned = cleaned.withColumns({"city": F.lit(None).cast("string"), "zip_code": F.lit(None).cast("string")})
         return cleaned.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
-    mapping = city_mapping(staged, postcodes, preset)
-    joined = join_small(
-        cleaned.withColumnRenamed("city", "__raw_city").drop("zip_code"), mapping, ["__raw_city"], "left",
-        max_rows=CITY_MAP_BROADCAST_LIMIT,
-    )
+    joined = with_clean_city(cleaned, staged, postcodes, preset)
     return joined.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
 
 
@@ -149,11 +161,7 @@ def clean_order_lines(staged: DataFrame, postcodes: DataFrame | None) -> DataFra
     raw = staged.select(*RAW_TEXT_COLUMNS)
     kept = survivors.keep_survivors(raw, extra_keys=["product_id"])
     cleaned = kept.withColumns(cleaned_values("corrected"))
-    mapping = city_mapping(staged, postcodes, "corrected")
-    joined = join_small(
-        cleaned.withColumnRenamed("city", "__raw_city").drop("zip_code"), mapping, ["__raw_city"], "left",
-        max_rows=CITY_MAP_BROADCAST_LIMIT,
-    )
+    joined = with_clean_city(cleaned, staged, postcodes, "corrected")
     return joined.select(*[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
 
 

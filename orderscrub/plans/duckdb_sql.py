@@ -399,7 +399,7 @@ FROM cleaned c LEFT JOIN lookup l ON lower(trim(c.city, ' ')) = l.k
 
 
 def _over_clean(body: str) -> str:
-    return f"WITH clean AS ({CLEAN_ROWS_SQL})\n{body}"
+    return f"WITH clean AS ({CLEAN_ROWS_SQL})\n{body.lstrip()}"
 
 
 KPI_SUMMARY_SQL = _over_clean("""
@@ -568,6 +568,108 @@ FROM running GROUP BY load_month
 """
 
 # Every query with an expected-result statement, by query name.
+CUSTOMER_COHORT_RETENTION_SQL = _over_clean("""
+, active AS (SELECT DISTINCT lower(customer_id) AS c, CAST(date_trunc('month', order_date) AS DATE) AS m FROM clean WHERE order_date IS NOT NULL),
+cohorts AS (SELECT c, min(m) AS cohort_month FROM active GROUP BY c),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS active_customers, CAST(count(*) AS DOUBLE) / cohort_size AS retention
+FROM active JOIN cohorts USING (c) JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3
+""")
+CUSTOMER_RFM_SCORES_SQL = _over_clean("""
+, measures AS (
+  SELECT lower(customer_id) AS customer_key,
+         CAST((SELECT max(order_date) FROM clean) - max(order_date) AS INTEGER) AS recency_days,
+         count(DISTINCT lower(order_id)) AS orders, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+  FROM clean GROUP BY 1),
+ranks AS (
+  SELECT *, count(recency_days) OVER (ORDER BY recency_days DESC) AS r, count(recency_days) OVER () AS nr,
+         count(orders) OVER (ORDER BY orders) AS f, count(*) OVER () AS nf,
+         count(revenue) OVER (ORDER BY revenue) AS m, count(revenue) OVER () AS nm
+  FROM measures)
+SELECT customer_key, recency_days, orders, revenue,
+       CAST(CASE WHEN recency_days IS NOT NULL THEN (5 * r + nr - 1) // nr END AS INTEGER) AS recency_score,
+       CAST((5 * f + nf - 1) // nf AS INTEGER) AS frequency_score,
+       CAST(CASE WHEN revenue IS NOT NULL THEN (5 * m + nm - 1) // nm END AS INTEGER) AS monetary_score
+FROM ranks
+""")
+SALES_CUBE_SQL = _over_clean("""
+, rows AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         min(product_category) OVER (PARTITION BY lower(product_category)) AS product_category,
+         order_status, payment_method, total_price, lower(order_id) AS o, lower(customer_id) AS c FROM clean)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(product_category) = 0 THEN 'product_category' END,
+                 CASE WHEN grouping(order_status) = 0 THEN 'order_status' END,
+                 CASE WHEN grouping(payment_method) = 0 THEN 'payment_method' END) AS breakdown,
+       month, product_category, order_status, payment_method, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue,
+       count(DISTINCT o) AS orders, count(DISTINCT c) AS customers
+FROM rows GROUP BY CUBE (month, product_category, order_status, payment_method)
+""")
+SHIPPING_TIME_ANALYSIS_SQL = _over_clean("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders, count(days) AS shipped_orders,
+       avg(days) AS avg_days, CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days, CAST(quantile_disc(days, 0.9) AS INTEGER) AS p90_days
+FROM (SELECT order_date, CASE WHEN ship_date >= order_date THEN ship_date - order_date END AS days FROM clean WHERE order_date IS NOT NULL) t
+GROUP BY 1
+""")
+BUILD_PRODUCT_CATALOG_SQL = f"""
+WITH fields AS (
+  SELECT {product_field('product_id')} AS p, {product_field('product_name')} AS n, {product_field('product_category')} AS c FROM staged_orders),
+products AS (
+  SELECT lower(p) AS k, min(p) AS product_id, count(DISTINCT n) AS name_count, count(DISTINCT c) AS category_count, count(*) AS raw_rows
+  FROM fields WHERE p IS NOT NULL GROUP BY 1),
+names AS (
+  SELECT lower(p) AS k, n, row_number() OVER (PARTITION BY lower(p) ORDER BY count(*) DESC, n) AS place
+  FROM fields WHERE n IS NOT NULL GROUP BY 1, 2),
+categories AS (
+  SELECT lower(p) AS k, c, row_number() OVER (PARTITION BY lower(p) ORDER BY count(*) DESC, c) AS place
+  FROM fields WHERE c IS NOT NULL GROUP BY 1, 2)
+SELECT product_id, n AS product_name, c AS product_category, name_count, category_count, raw_rows
+FROM products LEFT JOIN names ON names.k = products.k AND names.place = 1
+LEFT JOIN categories ON categories.k = products.k AND categories.place = 1
+"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT lower({trim('order_id')}) AS o, lower({trim('customer_id')}) AS c, lower({trim('product_id')}) AS p FROM staged_orders
+  WHERE {trim('order_id')} <> '' AND {trim('customer_id')} <> '' AND {trim('product_id')} <> ''),
+counts AS (SELECT p, count(*) AS n FROM held GROUP BY p),
+pairs AS (
+  SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.o = b.o AND a.c = b.c AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, x.n AS orders_a, y.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT o, c FROM held) t) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN counts x ON x.p = product_a JOIN counts y ON y.p = product_b
+"""
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH loads AS (
+  SELECT lower({trim('order_id')}) AS order_key, lower({trim('customer_id')}) AS customer_key,
+         nullif(lower({trim('product_id')}), '') AS product_key, loaded_at, min({aliases('order_status', STATUS_ALIASES, True)}) AS order_status
+  FROM staged_orders WHERE {trim('order_id')} <> '' AND {trim('customer_id')} <> '' GROUP BY 1, 2, 3, 4),
+steps AS (
+  SELECT *, lag(order_status) OVER w AS before, row_number() OVER w AS n FROM loads
+  WINDOW w AS (PARTITION BY order_key, customer_key, product_key ORDER BY loaded_at))
+SELECT order_key, customer_key, product_key, order_status, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY order_key, customer_key, product_key ORDER BY loaded_at) AS valid_to
+FROM steps WHERE n = 1 OR before IS DISTINCT FROM order_status
+"""
+REDELIVERY_REPORT_SQL = f"""
+WITH copies AS (
+  SELECT export_file, delivered_at, {', '.join(RAW)}, count(*) AS n FROM export_deliveries GROUP BY ALL),
+news AS (
+  SELECT export_file, delivered_at, n, greatest(n - coalesce(max(n) OVER (
+    PARTITION BY export_file, {', '.join(RAW)} ORDER BY delivered_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS fresh
+  FROM copies)
+SELECT export_file, delivered_at, row_number() OVER (PARTITION BY export_file ORDER BY delivered_at) AS delivery_no,
+       CAST(sum(n) AS BIGINT) AS delivered_rows, CAST(sum(fresh) AS BIGINT) AS new_rows
+FROM news GROUP BY export_file, delivered_at
+"""
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH old AS ({CLEAN_ROWS_AS_WRITTEN_SQL}), new AS ({CLEAN_ROWS_SQL}),
+both_rows AS (SELECT old, new FROM old JOIN new ON lower(old.order_id) = lower(new.order_id) AND lower(old.customer_id) = lower(new.customer_id))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (old.{c} IS NOT DISTINCT FROM new.{c}) AS same_rows, "
+    f"count(*) FILTER (old.{c} <> new.{c}) AS changed_rows, count(*) FILTER (old.{c} IS NULL AND new.{c} IS NOT NULL) AS filled_rows, "
+    f"count(*) FILTER (old.{c} IS NOT NULL AND new.{c} IS NULL) AS emptied_rows FROM both_rows" for c in RAW if c not in ("order_id", "customer_id"))
+
 QUERIES: dict[str, str] = {
     "city_batch_a": CITY_BATCH_A_SQL,
     "city_batch_b": CITY_BATCH_B_SQL,
@@ -635,4 +737,13 @@ QUERIES: dict[str, str] = {
     "preview_city_rules": PREVIEW_CITY_RULES_SQL,
     "unmapped_city_report": UNMAPPED_CITY_REPORT_SQL,
     "parse_failure_report": PARSE_FAILURE_REPORT_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "shipping_time_analysis": SHIPPING_TIME_ANALYSIS_SQL,
+    "build_product_catalog": BUILD_PRODUCT_CATALOG_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "order_status_history": ORDER_STATUS_HISTORY_SQL,
+    "redelivery_report": REDELIVERY_REPORT_SQL,
+    "rule_change_impact": RULE_CHANGE_IMPACT_SQL,
 }

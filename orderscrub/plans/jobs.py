@@ -16,9 +16,9 @@ from orderscrub import config
 from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text
 from orderscrub.operators import fuzzy, profiling, survivors
-from orderscrub.plans import cleaning, profiles, reports
+from orderscrub.plans import cleaning, insights, profiles, reports
 from orderscrub.schemas import RAW_TEXT_COLUMNS
-from orderscrub.sources import tables
+from orderscrub.sources import deliveries, tables
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,9 +422,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and dense id 1..n of every clean row."""
-    staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
-    return reports.dense_id_assignment(cleaning.clean_orders(staged, postcodes))
-
+    staged = _staged(spark, data_dir)
+    return reports.dense_id_assignment(
+        cleaning.with_ids_and_time(_clean(spark, data_dir), keys_only=cleaning.clean_keys(staged)))
 
 
 # Table-maintaining jobs --------------------------------------------------------
@@ -469,8 +469,10 @@ def merge_landing_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
     landed = tables.read_landed(spark, data_dir)
     base = cleaning.write_clean_orders(staged, postcodes, config.table_path(spark, "merge_base"))
+    stored_path = config.table_path(spark, "merge_base_survivors")
+    survivors.raw_survivors(staged).write.mode("overwrite").parquet(stored_path)
     merged_path = config.table_path(spark, "merge_result")
-    merge.merge_drop(base, staged, landed, postcodes, config.table_path(spark, "merge_changes")).write.mode(
+    merge.merge_drop(base, spark.read.parquet(stored_path), landed, postcodes, config.table_path(spark, "merge_survivors")).write.mode(
         "overwrite"
     ).parquet(merged_path)
     # One folder for each drop, so that the report keeps what earlier drops left.
@@ -493,3 +495,80 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and average order value per discount code and month."""
     return reports.discount_code_usage(_clean(spark, data_dir))
+
+
+def seed_new_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give orders that only the landed drop has their rows and ids in the clean table; return the table."""
+    from orderscrub.plans import merge
+
+    base = cleaning.write_clean_orders(_staged(spark, data_dir), _postcodes(spark, data_dir), config.table_path(spark, "seed_base"))
+    return _written(merge.seed_new_keys(base, tables.read_landed(spark, data_dir)), "seed_result")
+
+
+# Customers, products, shipping, rules and types ---------------------------------
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table of the work folder and read it back."""
+    path = config.table_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return insights.cohort_retention(_clean(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and revenue of every customer, each scored from 1 to 5."""
+    return insights.score_customers(_written(insights.customer_rfm(_clean(spark, data_dir)), "customer_rfm"))
+
+
+def build_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the product table: one name and category per product id."""
+    return _written(insights.product_catalog(_staged(spark, data_dir)), "product_catalog")
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs in common orders with their lift, for recommendations."""
+    return insights.products_bought_together(_staged(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cube of revenue, orders and customers behind the dashboard's filters."""
+    return _written(insights.sales_cube(_written(_clean(spark, data_dir), "sales_cube_rows")), "sales_cube")
+
+
+def shipping_time_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipment per month."""
+    return insights.shipping_time(_clean(spark, data_dir))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each order line held a status, rebuilt from repeated exports."""
+    return insights.order_status_history(_staged(spark, data_dir))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the corrected rules change against the original script's, column by column."""
+    staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
+    return insights.rule_change_impact(cleaning.clean_rows(staged, postcodes, "as_written"), cleaning.clean_rows(staged, postcodes))
+
+
+def retype_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers that proposed types for quantity and prices would lose or round."""
+    return insights.retype_check(_staged(spark, data_dir))
+
+
+# Repeated deliveries of export files ----------------------------------------------
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivery of an export file, whether it is a repeat and how many lines are new."""
+    config.apply_defaults(spark)
+    return deliveries.redelivery_report(deliveries.read_deliveries(spark, data_dir))
+
+
+def stage_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files into a new staging table, every line once however often its file came."""
+    config.apply_defaults(spark)
+    return deliveries.stage_deliveries(deliveries.read_deliveries(spark, data_dir), config.run_folder(spark, "deliveries"))

@@ -83,13 +83,6 @@ def stamp_loaded_at(df: DataFrame, now: _dt.datetime | None = None, col: str = "
     return df.withColumn(col, F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def rebuild_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (columns cast to ``schema``) and read it back."""
-    out = df.to(schema) if schema is not None else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def insert_columns(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Shape ``df`` to ``schema``: missing columns get their default or NULL."""
     defaults = defaults or {}
@@ -112,16 +105,6 @@ def snapshot_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
-def retype_columns(df: DataFrame, types: dict[str, T.DataType | str]) -> DataFrame:
-    """Convert stored columns, e.g. timestamp to date or a wide decimal to DECIMAL(10,2)."""
-    return df.withColumns({name: F.col(name).cast(t) for name, t in types.items()})
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove helper columns such as audit times and flags."""
-    return df.drop(*cols)
-
-
 def describe_columns(df: DataFrame) -> DataFrame:
     """Each column's name, 1-based position, type name and non-null count.
 
@@ -199,14 +182,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly inside ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
-

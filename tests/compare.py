@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("staged_orders", "landed_orders", "city_postcodes")
+TABLES = ("staged_orders", "landed_orders", "city_postcodes", "export_deliveries")
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -83,25 +83,60 @@ def test_survivor_does_not_depend_on_partitioning(spark, small_dir):
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
-def test_merge_equals_rebuild_and_is_idempotent(spark, small_dir):
+def test_two_drops_in_sequence_equal_a_rebuild(spark, small_dir):
     from orderscrub import config
+    from orderscrub.operators import survivors
 
     staged = tables.read_staged(spark, small_dir)
     postcodes = tables.read_postcodes(spark, small_dir)
     landed = tables.read_landed(spark, small_dir)
-    base = cleaning.write_clean_orders(staged, postcodes, config.table_path(spark, "t_merge_base"))
-    once_path = config.table_path(spark, "t_merge_once")
-    merge.merge_drop(base, staged, landed, postcodes, config.table_path(spark, "t_m1")).write.mode(
-        "overwrite").parquet(once_path)
-    once = spark.read.parquet(once_path)
-    both = cleaning.clean_orders(staged.unionByName(tables.stamp_loaded_at(landed)), postcodes)
-    cols = [c for c in once.columns if c not in ("id", "created_at")]
-    assert Counter(map(tuple, once.select(*cols).collect())) == Counter(map(tuple, both.select(*cols).collect()))
-    assert once.select("id").distinct().count() == once.count()
-    untouched = {tuple(r) for r in base.collect()} & {tuple(r) for r in once.collect()}
+    half = F.pmod(F.xxhash64(*landed.columns), F.lit(2))
+    run = config.run_folder(spark, "t-merge")
+    base = cleaning.write_clean_orders(staged, postcodes, f"{run}/clean-0")
+    survivors.raw_survivors(staged).write.parquet(f"{run}/survivors-0")
+
+    def apply(number, drop):
+        stored = spark.read.parquet(f"{run}/survivors-{number - 1}")
+        clean = spark.read.parquet(f"{run}/clean-{number - 1}")
+        merged = merge.merge_drop(clean, stored, drop, postcodes, f"{run}/survivors-{number}")
+        merged.write.parquet(f"{run}/clean-{number}")
+        return spark.read.parquet(f"{run}/clean-{number}")
+
+    apply(1, landed.where(half == 0))
+    both = apply(2, landed.where(half == 1))
+    rebuilt = cleaning.clean_orders(staged.unionByName(tables.stamp_loaded_at(landed)), postcodes)
+    cols = [c for c in both.columns if c not in ("id", "created_at")]
+    assert Counter(map(tuple, both.select(*cols).collect())) == Counter(map(tuple, rebuilt.select(*cols).collect()))
+    assert both.select("id").distinct().count() == both.count()
+    untouched = {tuple(r) for r in base.collect()} & {tuple(r) for r in both.collect()}
     assert len(untouched) > 0.8 * base.count()
-    twice = merge.merge_drop(once, staged, landed, postcodes, config.table_path(spark, "t_m2"))
-    assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
+    again = apply(3, landed)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, both.collect()))
+
+
+def test_seeded_keys_come_once_and_change_no_row(spark, small_dir):
+    from orderscrub import config
+
+    seeded = jobs.seed_new_order_keys(spark, small_dir)
+    base = spark.read.parquet(config.table_path(spark, "seed_base"))
+    new = seeded.join(base, "id", "left_anti").collect()
+    assert seeded.count() == base.count() + len(new) and base.exceptAll(seeded).isEmpty()
+    key = lambda r: ((r.order_id or "").strip(" ").lower(), (r.customer_id or "").strip(" ").lower())
+    landed = {key(r) for r in tables.read_landed(spark, small_dir).collect() if all(key(r))}
+    assert {key(r) for r in new} == landed - {key(r) for r in base.collect()} and len(new) == len({key(r) for r in new}) > 0
+    assert all(r.city is None and r.total_price is None and r.created_at is not None for r in new)
+    assert merge.seed_new_keys(seeded, tables.read_landed(spark, small_dir)).count() == seeded.count()
+
+
+def test_reloaded_prices(spark, small_dir):
+    from orderscrub.operators import survivors
+
+    staged, postcodes = tables.read_staged(spark, small_dir), tables.read_postcodes(spark, small_dir)
+    clean = cleaning.clean_orders(staged, postcodes).checkpoint()
+    wrong = clean.withColumn("unit_price", F.when(F.col("id") % 2 == 0, F.col("unit_price")))
+    back = merge.reload_prices(wrong, survivors.raw_survivors(staged))
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, clean.collect()))
+    assert merge.price_changes(wrong, back).count() == clean.where("id % 2 = 1 AND unit_price IS NOT NULL").count()
 
 
 def test_snapshot_survives_source_rewrite(spark, small_dir):
