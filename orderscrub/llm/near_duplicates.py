@@ -12,9 +12,12 @@
    connected ties make up a group of candidates.
 4. Verification: in each group, whole shingle sets are compared and a union-find
    forest joins those over the threshold.  A document already joined isn't compared
-   again, so a group of near copies costs little more than one pass.  Groups of
-   over ``GROUP`` documents are dealt into parts, and each pair of parts is a task.
-5. The trees of all tasks are connected to the final components.
+   again, so a group of near copies costs little more than one pass.
+5. A large group is dealt into parts of bounded size.  A few of its members, the
+   *hubs*, go to every part, so that copies of one text are joined across parts
+   without comparing the parts.  What is then still apart from the largest tree is
+   compared with the whole group, a pair of parts in each task.
+6. The trees of all tasks are connected to the final components.
 """
 
 from __future__ import annotations
@@ -31,8 +34,11 @@ from orderscrub.llm.tables import read_table, saved
 #: Slots of a signature and how many of them make a band.
 SLOTS, BAND = 128, 4
 
-#: Documents of a group of candidates that one part holds.
-GROUP = 2048
+#: Size of a part of a large group: shingles, where each document counts for some more.
+PART, DOCUMENT = 1 << 21, 512
+
+#: One in so many members of a part's size is a hub.
+HUBS = 32
 
 _FREE = np.uint32(0xFFFFFFFF)
 
@@ -154,28 +160,33 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                                                  ["doc_id", "n_shingles", "key1", "key2", "bands"])
 
     signed = saved(docs.mapInArrow(sign, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"))
-    sets = signed.where("n_shingles > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("doc_id"))
+    sets = signed.where("n_shingles > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     first = signed.join(sets, ["doc_id", "key1", "key2"], "left_semi").select("doc_id", F.explode("bands").alias("band"))
     least = first.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b < most").select("band", "b")
     groups = components(first.join(least, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
 
-    parts = F.ceil(F.col("size") / GROUP).cast("int")
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component").withColumn("parts", parts)
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    members = sized.select(F.col("node").alias("doc_id"), "component", own.alias("own"), "parts")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
+    weight = F.col("n_shingles") + DOCUMENT
+    parts = lambda total: F.ceil(total / PART).cast("int")
+    sized = groups.join(sets.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n_shingles")), "node")
+    totals = sized.groupBy("component").agg(parts(F.sum(weight)).alias("parts"))
+    members = saved(sized.join(totals, "component").withColumn("place", F.xxhash64("node")))
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    hub = (F.col("node") == F.col("component")) | (F.pmod("place", F.col("parts") * HUBS) == 0)
+    own = F.pmod("place", F.col("parts")).cast("int")
+    pair = lambda x, y: F.struct(F.least(x, y).alias("low"), F.greatest(x, y).alias("high"))
+    first_pairs = F.transform(F.when(hub, everywhere).otherwise(F.array(own)), lambda x: pair(x, x))
 
     def collect_sets(batches):
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
-            shingles, begin = shingle_sets(data, offsets)
-            raw = shingles.tobytes()
-            sets = pa.array([raw[8 * a:8 * b] for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("doc_id", "component", "pairs")], sets], ["doc_id", "component", "pairs", "shingles"])
+            for a, b in slices(offsets, 4 << 20):
+                own, rows = offsets[a:b + 1], batch.slice(a, b - a)
+                shingles, begin = shingle_sets(data[own[0]:own[-1]], own - own[0])
+                raw = shingles.tobytes()
+                sets = pa.array([raw[8 * i:8 * j] for i, j in zip(begin[:-1].tolist(), begin[1:].tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in ("doc_id", "component", "pairs")], sets], ["doc_id", "component", "pairs", "shingles"])
 
     pair_type = "array<struct<low: int, high: int>>"
-    compared = docs.join(members.withColumn("pairs", pairs).select("doc_id", "component", "pairs"), "doc_id").mapInArrow(
-        collect_sets, f"doc_id long, component long, pairs {pair_type}, shingles binary").select("doc_id", "component", F.explode("pairs").alias("pair"), "shingles")
 
     def verify(group):
         group = group.combine_chunks()
@@ -185,8 +196,26 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         at = np.flatnonzero(root != np.arange(len(root)))
         return table(list(zip(ids[at].tolist(), ids[root[at]].tolist())), "a long, b long")
 
-    links = compared.groupBy("component", "pair").applyInArrow(verify, "a long, b long")
-    joined = components(links)
+    def links(members):
+        """Trees of links among members (node, component) that meet in one of their ``pairs``."""
+        found = docs.join(members.select(F.col("node").alias("doc_id"), "component", "pairs"), "doc_id").mapInArrow(
+            collect_sets, f"doc_id long, component long, pairs {pair_type}, shingles binary")
+        return found.select("doc_id", "component", F.explode("pairs").alias("pair"), "shingles").groupBy("component", "pair").applyInArrow(verify, "a long, b long")
+
+    joined = components(links(members.withColumn("pairs", first_pairs)))
+
+    # Large groups: trees other than the largest (low parts) still have to meet each other and the largest (high parts).
+    trees = members.where("parts > 1").join(joined.withColumnRenamed("component", "tree"), "node", "left").withColumn("tree", F.coalesce("tree", "node"))
+    largest = trees.groupBy("component", "tree").agg(F.sum(weight).alias("total")).groupBy("component").agg(
+        F.max_by("tree", "total").alias("largest"), parts(F.max("total")).alias("high"), parts(F.sum("total") - F.max("total")).alias("low"))
+    apart = saved(trees.join(largest.where("low > 0"), "component"))
+    if not apart.isEmpty():
+        in_low = F.col("tree") != F.col("largest")
+        own = F.when(in_low, F.pmod("place", F.col("low"))).otherwise(F.col("low") + F.pmod("place", F.col("high"))).cast("int")
+        others = F.sequence(F.lit(0), F.col("low") + F.when(in_low, F.col("high")).otherwise(0) - 1)
+        rest = links(apart.withColumn("own", own).withColumn("pairs", F.transform(others, lambda x: pair(F.col("own"), x))))
+        joined = components(joined.where("node > component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
+
     alike = sets.select("key1", "key2", F.col("doc_id").alias("first")).join(joined, F.col("first") == joined.node, "left")
     found = signed.drop("bands").join(alike, ["key1", "key2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("doc_id"))

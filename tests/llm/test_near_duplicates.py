@@ -36,9 +36,10 @@ def near_copies(rng, count, words=60):
     return [" ".join(x) for x in out]
 
 
-@pytest.mark.parametrize("group", [2048, 8])
-def test_groups_equal_all_pairs(spark, monkeypatch, group):
-    monkeypatch.setattr(near_duplicates, "GROUP", group)
+@pytest.mark.parametrize("part, hubs", [(1 << 21, 32), (4000, 4), (4000, 1 << 20)])
+def test_groups_equal_all_pairs(spark, monkeypatch, part, hubs):
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    monkeypatch.setattr(near_duplicates, "HUBS", hubs)
     rng = random.Random(11)
     rows = [(13 * i % 4001, t) for i, t in enumerate(texts() + near_copies(rng, 60) + near_copies(rng, 30, 25) + ["A b", "a  B", "a b c"])]
     got = near_duplicates.find_near_duplicates(documents(spark, rows)).collect()
