@@ -48,9 +48,9 @@ def parts(entries: np.ndarray, block: int, buckets: int, texts: list[bytes] | No
 
 
 def table(rows: list[tuple], schema: str) -> pa.Table:
-    """Rows as an Arrow table of ints and binaries."""
+    """Rows as an Arrow table of plain columns."""
     names = [f.split() for f in schema.split(", ")]
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "double": pa.float64()}
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}
     columns = list(zip(*rows)) or [[] for _ in names]
     return pa.table({name: pa.array(column, kinds[kind]) for (name, kind), column in zip(names, columns)})
 
