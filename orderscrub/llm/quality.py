@@ -1,21 +1,24 @@
 """Quality rules whose cutoffs are set under a guarantee from labelled documents.
 
 Every document gets a few measures, each larger for worse text.  A rule rejects
-a document whose measure reaches a cutoff from a fixed ladder.  How far down the
-ladder a rule may go is decided in each stratum (by default: language) from
-labelled good documents: going from the strictest cutoff to looser ones, a
-cutoff is allowed while an exact binomial test shows that the share of good
-documents it rejects is below the limit.  The ladder doesn't depend on the
-labels, so testing in order needs no correction; over rules and strata the
-error probability is divided (Bonferroni).  Of the allowed cutoffs a rule takes
-the one that catches most labelled bad documents, each good one lost counting
-``GOOD_COST`` times.  A stratum with too few labels gets no cutoffs.
+a document whose measure reaches a cutoff from a fixed ladder.  Cutoffs are set in
+each stratum (by default: language) in two steps.  A part of the labelled good
+documents chooses them: again and again the cutoff is taken that catches most of the
+labelled bad documents left, each good one lost counting ``GOOD_COST`` times.  The
+other good documents certify what all rules reject together: cutoffs come down
+their ladders to the chosen ones, one after the other, as long as an exact binomial
+test shows that the share rejected is below the limit.  Each step rejects more than
+the one before, and their order doesn't depend on the documents that certify, so
+testing in order needs no correction; over strata the error probability is divided
+(Bonferroni).  A stratum with too few labels gets no cutoffs.
 
 Everything is built-in SQL functions; documents are read once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ RULES = {
 #: Good documents lost that weigh as much as one bad document caught, inverted.
 GOOD_COST = 10
 
+#: One in so many labelled good documents chooses cutoffs; the others certify them.
+CHOOSING = 4
+
 #: More strata than this are joined by a shuffle instead of a broadcast.
 _BROADCAST_STRATA = 10_000
 
@@ -101,20 +107,39 @@ def levels() -> Column:
 def certified_cutoffs(labelled: DataFrame, false_rejection: float, error: float) -> DataFrame:
     """stratum and cutoffs: for each rule the least level that it rejects, or null; one row for each stratum.
 
-    ``labelled`` has stratum, good (boolean, null is left out) and levels.  All
+    ``labelled`` has doc_id, stratum, good (boolean, null is left out) and levels.  All
     rules together reject at most a share ``false_rejection`` of the good
     documents of each stratum, but for a probability of ``error`` over all strata.
     """
-    reached = lambda rule, level, good: F.count_if((F.col("good") == good) & (F.get("levels", F.lit(rule)) >= level))
-    ladder = lambda rule, steps: F.array(*[F.struct(F.lit(t).alias("level"), reached(rule, t, True).alias("lost"), reached(rule, t, False).alias("caught"))
-                                           for t in range(1, steps + 1)])
-    rules = [ladder(rule, len(steps)) for rule, (_, steps) in enumerate(RULES.values())]
-    tallies = saved(labelled.where("good is not null").groupBy("stratum").agg(F.count_if("good").alias("good"), F.array(*rules).alias("rules")))
-    tests = len(RULES) * max(1, tallies.count())
-    tallies = tallies.withColumn("most", most_rejected(F.col("good"), false_rejection / len(RULES), error / tests))
-    gain = lambda x: F.struct((x["caught"] - GOOD_COST * x["lost"]).alias("gain"), x["level"].alias("level"))
-    best = lambda steps: F.array_max(F.filter(F.transform(F.filter(steps, lambda x: x["lost"] <= F.col("most")), gain), lambda x: x["gain"] > 0))["level"]
-    return tallies.select("stratum", F.transform("rules", best).alias("cutoffs"))
+    labelled = saved(labelled.where("good is not null").withColumn("chooses", F.pmod(F.xxhash64("doc_id"), F.lit(CHOOSING)) == 0))
+    good, bad, steps = F.col("good") & F.col("chooses"), ~F.col("good"), max(len(ladder) for _, ladder in RULES.values())
+    level = lambda rule: F.get("levels", F.lit(rule))
+    gain = lambda rule, t: F.count_if(bad & (level(rule) >= t)) - GOOD_COST * CHOOSING * F.count_if(good & (level(rule) >= t))
+    options = F.array(*[F.struct(gain(rule, t).alias("gain"), F.lit(t).alias("level"), F.lit(rule).alias("rule"))
+                        for rule, (_, ladder) in enumerate(RULES.values()) for t in range(1, len(ladder) + 1)])
+    strata, chosen, left = labelled.select("stratum").distinct(), [], labelled
+    for _ in RULES:  # each time the cutoff that catches most of what is left
+        best = saved(left.groupBy("stratum").agg(F.array_max(options).alias("best")).where("best.gain > 0"))
+        if best.isEmpty():
+            break
+        chosen.append(best.select("stratum", F.lit(len(chosen)).alias("place"), "best.rule", "best.level"))
+        left = left.join(best, "stratum").where(F.get("levels", F.col("best.rule")) < F.col("best.level")).drop("best")
+    none = F.array().cast("array<struct<place: int, rule: int, level: int>>")
+    if not chosen:
+        return strata.select("stratum", F.array(*[F.lit(None).cast("int")] * len(RULES)).alias("cutoffs"))
+    order = reduce(DataFrame.unionByName, chosen).groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct("place", "rule", "level"))).alias("order"))
+    order = saved(strata.join(order, "stratum", "left").withColumn("order", F.coalesce("order", none)))
+
+    # Cutoffs come down their ladders one step at a time, one rule after the other; a document is lost from a certain step on.
+    since = F.array_min(F.transform("order", lambda x: F.when(F.get("levels", x["rule"]) >= x["level"],
+                                                              (x["place"] + 1) * steps - (F.get("levels", x["rule"]) - x["level"]))))
+    certifying = labelled.where("good and not chooses").join(order, "stratum").withColumn("since", since)
+    tallies = certifying.groupBy("stratum").agg(F.count("*").alias("good"), F.array(*[F.count_if(F.col("since") <= k) for k in range(1, steps * len(RULES) + 1)]).alias("lost"))
+    most = tallies.withColumn("most", most_rejected(F.col("good"), false_rejection, error / max(1, order.count())))
+    allowed = order.join(most.select("stratum", F.size(F.filter("lost", lambda x: x <= F.col("most"))).alias("allowed")), "stratum", "left")
+    reached = lambda x: F.when(F.col("allowed") > x["place"] * steps, x["level"] + F.greatest((x["place"] + 1) * steps - F.col("allowed"), F.lit(0)))
+    cutoff = lambda rule: F.array_min(F.transform(F.filter("order", lambda x: x["rule"] == rule), reached))
+    return allowed.select("stratum", F.array(*[cutoff(rule) for rule in range(len(RULES))]).alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -132,10 +157,11 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejec
     plain = docs.withColumn("_stratum", within).drop(*new)
     counts = saved(measured(plain).withColumnRenamed("_stratum", "stratum").withColumn("levels", levels()))
     good = labels.select("doc_id", (F.col("quality") == 1).alias("good"))
-    cutoffs = saved(certified_cutoffs(counts.select("doc_id", "stratum", "levels").join(good, "doc_id"), false_rejection, error))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    beyond_base = F.transform("levels", lambda level: F.when(failed, 0).otherwise(level))  # cutoffs neither catch nor lose what fails anyway
+    cutoffs = saved(certified_cutoffs(counts.select("doc_id", "stratum", beyond_base.alias("levels")).join(good, "doc_id"), false_rejection, error))
     small = cutoffs.count() <= _BROADCAST_STRATA
     rejected = F.exists(F.arrays_zip("levels", "cutoffs"), lambda x: F.coalesce(x["levels"] >= x["cutoffs"], F.lit(False)))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (counts.join(F.broadcast(cutoffs) if small else cutoffs, "stratum", "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(rejected, F.lit(False)))
             .drop("stratum", "levels", "cutoffs"))

@@ -48,6 +48,15 @@ def test_bad_documents_go_and_good_ones_stay(spark):
     assert few.where("kept = base_failed").count() == 0
 
 
+def test_a_few_hundred_labels_are_enough(spark):
+    rng = random.Random(8)
+    rows = [prose(rng, 60) for _ in range(400)] + [" ".join(w + "###" for w in prose(rng, 60).split()) for _ in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(460)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.judge(documents(spark, list(enumerate(rows))), labels).where("kept").collect()}
+    assert not kept & set(range(400, 460))
+    assert len(kept) >= 0.98 * 400
+
+
 def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.judge(documents(spark, []), labels).count() == 0
