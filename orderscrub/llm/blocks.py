@@ -23,14 +23,20 @@ from orderscrub.llm.tables import text_bytes
 _PARTS = "bucket int, block int, payload binary"
 _ANSWERS = "block int, payload binary"
 
+#: Stands for a null doc_id where documents are ordered.
+NO_ID = 2**63 - 1
+
 #: An anchor as sent to its bucket: its hash, the block it stands in, whether it stands there more than once.
 _ANCHOR = np.dtype([("hash", "<u8"), ("block", "<i4"), ("repeated", "?")])
 
 
 def dealt(docs: DataFrame, block_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
-    """doc_id, text and block of every document, and the number of blocks of about ``block_bytes`` of text."""
+    """doc_id, text and block of every document, and the number of blocks of about ``block_bytes`` of text.
+
+    Documents without an id are dealt by their text.
+    """
     n = max(1, math.ceil(text_bytes(docs) / block_bytes))
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block")), n
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(n)).cast("int").alias("block")), n
 
 
 def parts(entries: np.ndarray, block: int, buckets: int, texts: list[bytes] | None = None) -> list[tuple]:
@@ -76,12 +82,16 @@ def values(asked: pa.Table, kind: np.dtype | type = np.uint64) -> np.ndarray:
 
 
 def texts(block: pa.Table, size: int = 2 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of a block by doc_id, a few megabytes at a time: ids, bytes, offsets."""
-    block = block.combine_chunks().sort_by("doc_id").combine_chunks()
+    """The texts of a block by doc_id, a few megabytes at a time: ids, bytes, offsets.
+
+    Null ids come last.  They are masked: NO_ID in calculations, None in lists.
+    Rows with equal ids come by text, so their order is the same in every pass.
+    """
+    block = block.combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     if not block.num_rows:
         return
     data, offsets = flat_bytes(block["text"])
-    ids = block["doc_id"].to_numpy()
+    ids = np.ma.array(block["doc_id"].fill_null(NO_ID).to_numpy(), mask=block["doc_id"].is_null().to_numpy())
     for a, b in slices(offsets, size):
         own = offsets[a:b + 1]
         yield ids[a:b], data[own[0]:own[-1]], own - own[0]

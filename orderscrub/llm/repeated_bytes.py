@@ -28,9 +28,9 @@ from orderscrub.llm import blocks
 from orderscrub.llm.arrays import expand, gram_hashes, sliding_min, span_hashes, winnowed, within
 from orderscrub.llm.tables import read_table
 
-#: A stretch: anchor, digest of its bytes, document, first byte there, number of windows.
-_STRETCH = np.dtype([("hash", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
-_REPEAT = np.dtype([("doc", "<i8"), ("start", "<i8"), ("windows", "<i8")])
+#: A stretch: anchor, digest of its bytes, document and its place in the block, first byte there, number of windows.
+_STRETCH = np.dtype([("hash", "<u8"), ("digest", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i8"), ("windows", "<i8")])
+_REPEAT = np.dtype([("row", "<i4"), ("start", "<i8"), ("windows", "<i8")])
 _GRAM = 32
 _CODES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -92,8 +92,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
 
     A byte goes if a ``length``-byte string over it starts earlier too: in a
     smaller doc_id, or further left in the same document.  A null text counts
-    as empty; shorter texts than ``length`` are kept.  doc_id is meant to be unique;
-    of rows with equal ids the one read first counts as the earlier.  Other columns aren't read.
+    as empty; shorter texts than ``length`` are kept.  Of rows with equal
+    ids the one with the lesser text counts as the earlier; rows without an id come last.  Other columns aren't read.
     """
     dealt, n = blocks.dealt(docs, 4 << 20)
 
@@ -114,7 +114,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
 
     def stretches(block, wanted):
         """Stretches with shared anchors, and the parts of the block with the place of each stretch."""
-        found, parts = [], []
+        found, parts, row = [], [], 0
         for ids, data, offsets in blocks.texts(block, 1 << 19):
             at, anchor, text = windows(data, offsets)
             some = blocks.contained(anchor, wanted)
@@ -123,7 +123,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
             own = np.empty(len(begin), _STRETCH)
             own["windows"] = np.diff(begin, append=len(at))
             place = at[begin]
-            own["hash"], own["doc"], own["start"] = anchor[begin], ids[text[begin]], place - offsets[text[begin]]
+            own["hash"], own["doc"], own["start"] = anchor[begin], ids.data[text[begin]], place - offsets[text[begin]]
+            own["row"] = row + text[begin]
+            row += len(ids)
             own["digest"] = span_hashes(data, place, place + own["windows"] + length - 1)
             found.append(own)
             parts.append((ids, data, offsets, place))
@@ -149,12 +151,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
         text = np.frombuffer(b"".join(received["texts"].to_pylist()), np.uint8)
         sizes = found["windows"] + length - 1
         begin = np.cumsum(sizes) - sizes
-        order = np.lexsort((found["start"], found["doc"], found["digest"], found["hash"]))
+        order = np.lexsort((found["start"], found["row"], where, found["doc"], found["digest"], found["hash"]))
         found, where, begin, sizes = found[order], where[order], begin[order], sizes[order]
         copy = ~np.append(True, (found["hash"][1:] != found["hash"][:-1]) | (found["digest"][1:] != found["digest"][:-1]))[:len(found)]
-        out, to = [found[copy][["doc", "start", "windows"]].astype(_REPEAT)], [where[copy]]
+        out, to = [found[copy][["row", "start", "windows"]].astype(_REPEAT)], [where[copy]]
         rest = np.flatnonzero(~copy)
-        rest = rest[np.lexsort((found["start"][rest], found["doc"][rest], found["hash"][rest]))]
+        rest = rest[np.lexsort((found["start"][rest], found["row"][rest], where[rest], found["doc"][rest], found["hash"][rest]))]
         found, where, begin, sizes = found[rest], where[rest], begin[rest], sizes[rest]
         limits, total = np.flatnonzero(np.append(True, found["hash"][1:] != found["hash"][:-1]))[:len(found)], np.cumsum(sizes)
         a = 0
@@ -171,7 +173,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
             on = np.flatnonzero(repeated & (edge | ~np.append(False, repeated[:-1])))
             off = np.flatnonzero(repeated & (np.append(edge[1:], True) | ~np.append(repeated[1:], False)))
             repeats = np.empty(len(on), _REPEAT)
-            repeats["doc"], repeats["windows"] = own["doc"][stretch[on]], off - on + 1
+            repeats["row"], repeats["windows"] = own["row"][stretch[on]], off - on + 1
             repeats["start"] = own["start"][stretch[on]] + on - first[stretch[on]]
             out.append(repeats)
             to.append(where[a:b][stretch[on]])
@@ -183,12 +185,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
         found, first, parts = stretches(block, blocks.values(asked.filter(pa.array(kind == 0))))
         copies = np.ones(len(found), bool)
         copies[first] = False
-        repeats = np.concatenate([blocks.values(asked.filter(pa.array(kind == 1)), _REPEAT), found[copies][["doc", "start", "windows"]].astype(_REPEAT)])
-        repeats = repeats[np.argsort(repeats["doc"], kind="stable")]
-        rows = []
+        repeats = np.concatenate([blocks.values(asked.filter(pa.array(kind == 1)), _REPEAT), found[copies][["row", "start", "windows"]].astype(_REPEAT)])
+        repeats = repeats[np.argsort(repeats["row"], kind="stable")]
+        rows, row = [], 0
         for ids, data, offsets, _ in parts:
-            mine = repeats[np.searchsorted(repeats["doc"], ids[0]):np.searchsorted(repeats["doc"], ids[-1], "right")]
-            begin = offsets[np.searchsorted(ids, mine["doc"])] + mine["start"]
+            mine = repeats[np.searchsorted(repeats["row"], row):np.searchsorted(repeats["row"], row + len(ids))]
+            begin = offsets[mine["row"] - row] + mine["start"]
+            row += len(ids)
             change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + mine["windows"] + length - 1, minlength=len(data) + 1)
             gone = np.cumsum(change[:-1]) > 0
             on = gone & ~np.append(False, gone[:-1])

@@ -31,8 +31,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 8, with_text:
     """doc_id, n_words, n_removed, kept_sha256 and, on demand, text (kept words, joined by one space).
 
     A null or empty text has no words and keeps the digest of no bytes.  A
-    text of fewer than ``window`` words is kept.  doc_id is meant to be unique; of rows with
-    equal ids the one read first counts as the earlier.  Other columns aren't read.
+    text of fewer than ``window`` words is kept.  Of rows with equal ids the one with the
+    lesser text counts as the earlier; rows without an id come last.  Other columns aren't read.
     """
     dealt, n = blocks.dealt(docs)
 
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 8, with_text:
             hashes, anchor, text, _, _ = windows(data, offsets)
             at = np.flatnonzero(blocks.contained(anchor, wanted))
             entries = np.empty(len(at), _WINDOW)
-            entries["hash"], entries["doc"] = hashes[at], ids[text[at]]
+            entries["hash"], entries["doc"] = hashes[at], ids.data[text[at]]
             found.append(entries)
         found = np.concatenate(found) if found else np.empty(0, _WINDOW)
         _, first = np.unique(found["hash"], return_index=True)  # texts come by doc_id, so the first is the earliest
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 8, with_text:
 
     def compare(received):
         entries, where = blocks.gathered(received, _WINDOW)
-        order = np.lexsort((entries["doc"], entries["hash"]))
+        order = np.lexsort((where, entries["doc"], entries["hash"]))
         hashes = entries["hash"][order]
         later = np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)]
         return blocks.answers(hashes[later], where[order][later])

@@ -1,11 +1,12 @@
 """Removed passages against a plain search through all earlier text."""
 
 import hashlib
+import random
 import re
 
 import pytest
 
-from corpus import documents, texts
+from corpus import documents, prose, texts
 from orderscrub.llm import blocks, repeated_bytes, repeated_passages
 
 
@@ -60,6 +61,17 @@ def test_repeated_bytes_equal_a_plain_search(spark, block_bytes):
     assert len(got) == len(rows) and all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_rows_without_an_id_and_with_equal_ids(spark, block_bytes):
+    rng = random.Random(3)
+    one, two, other = prose(rng, 80), prose(rng, 80), prose(rng, 80)
+    rows = [(1, one), (None, f"{one} {two}"), (None, other), (None, None), (5, "a " + two), (5, "b " + other), (None, other)]
+    for remove, found in ((repeated_passages.remove_repeats, "n_removed"), (repeated_bytes.remove_repeated_bytes, "n_removed")):
+        got = remove(documents(spark, rows), with_text=True).collect()
+        assert sorted(str(r.doc_id) for r in got) == sorted(str(i) for i, _ in rows)
+        assert all(r[found] == 0 for r in got if r.doc_id is not None)
+        assert sum(r[found] > 0 for r in got if r.doc_id is None) == 3
+
+
 def test_no_documents(spark):
     assert repeated_bytes.remove_repeated_bytes(documents(spark, [])).count() == 0
     assert repeated_passages.remove_repeats(documents(spark, [])).count() == 0
