@@ -26,8 +26,11 @@ _ANSWERS = "block int, payload binary"
 #: Stands for a null doc_id where documents are ordered.
 NO_ID = 2**63 - 1
 
-#: An anchor as sent to its bucket: its hash, the block it stands in, whether it stands there more than once.
-_ANCHOR = np.dtype([("hash", "<u8"), ("block", "<i4"), ("repeated", "?")])
+#: An anchor as sent to its bucket: its hash, the block it stands in, how often it stands there.
+_ANCHOR = np.dtype([("hash", "<u8"), ("block", "<i4"), ("n", "<u4")])
+
+#: A shared anchor as told to a block: its hash, whether it is crowded.
+SHARED = np.dtype([("hash", "<u8"), ("crowded", "?")])
 
 
 def dealt(docs: DataFrame, block_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
@@ -97,8 +100,8 @@ def texts(block: pa.Table, size: int = 2 << 20) -> Iterator[tuple[np.ndarray, np
         yield ids[a:b], data[own[0]:own[-1]], own - own[0]
 
 
-def shared_anchors(docs: DataFrame, buckets: int, anchors: Callable, size: int = 2 << 20) -> DataFrame:
-    """For each block the anchors in it that stand twice or more in the corpus.
+def shared_anchors(docs: DataFrame, buckets: int, anchors: Callable, size: int = 2 << 20, crowd: int = 4096) -> DataFrame:
+    """For each block the anchors in it that stand twice or more in the corpus, and which stand over ``crowd`` times.
 
     ``anchors`` gives for about ``size`` bytes of texts the hash of every anchor
     and the text that it is in.
@@ -118,7 +121,7 @@ def shared_anchors(docs: DataFrame, buckets: int, anchors: Callable, size: int =
                 first[1:] = (hashes[1:] != hashes[:-1]) | (where[1:] != where[:-1])
                 at = np.flatnonzero(first)
                 entries = np.empty(len(at), _ANCHOR)
-                entries["hash"], entries["block"], entries["repeated"] = hashes[at], where[at], np.diff(at, append=len(hashes)) > 1
+                entries["hash"], entries["block"], entries["n"] = hashes[at], where[at], np.diff(at, append=len(hashes))
                 yield from table(parts(entries, 0, buckets), _PARTS).to_batches()
 
     def count(received):
@@ -126,9 +129,11 @@ def shared_anchors(docs: DataFrame, buckets: int, anchors: Callable, size: int =
         entries = entries[np.lexsort((entries["block"], entries["hash"]))]
         begin = np.flatnonzero(np.append(True, entries["hash"][1:] != entries["hash"][:-1])) if len(entries) else np.empty(0, int)
         sizes = np.diff(begin, append=len(entries))
-        shared = np.repeat((sizes > 1) | (np.logical_or.reduceat(entries["repeated"], begin) if len(begin) else False), sizes)
-        new = shared & np.append(True, (entries["hash"][1:] != entries["hash"][:-1]) | (entries["block"][1:] != entries["block"][:-1]))[:len(entries)]
-        return answers(entries["hash"][new], entries["block"][new])
+        total = np.repeat(np.add.reduceat(entries["n"], begin, dtype=np.int64) if len(begin) else begin, sizes)
+        new = (total > 1) & np.append(True, (entries["hash"][1:] != entries["hash"][:-1]) | (entries["block"][1:] != entries["block"][:-1]))[:len(entries)]
+        told = np.empty(int(new.sum()), SHARED)
+        told["hash"], told["crowded"] = entries["hash"][new], total[new] > crowd
+        return answers(told, entries["block"][new])
 
     return docs.select("text", "block").mapInArrow(find, _PARTS).groupBy("bucket").applyInArrow(count, _ANSWERS)
 

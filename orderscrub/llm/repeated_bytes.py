@@ -3,7 +3,9 @@
 Strings are compared in buckets.  Each 100-byte window belongs to its winnowed
 anchor (the 32-byte gram with the least hash in it), so equal windows meet in one
 bucket, and text whose anchors stand only once is left out.  Consecutive windows
-with one anchor travel as one *stretch* of text.
+with one anchor travel as one *stretch* of text.  Around a crowded anchor, such as
+one at the edge of a passage in very many documents, each window is a stretch of its
+own that goes by its own hash, without text, so that no task gets the whole crowd.
 
 A bucket's index is a Burrows-Wheeler transform of its stretches: windows are
 sorted by their 100 bytes, equal ones by place, and the byte before each window
@@ -34,6 +36,9 @@ _REPEAT = np.dtype([("row", "<i4"), ("start", "<i8"), ("windows", "<i8")])
 _GRAM = 32
 _CODES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 
+#: An anchor that stands more often than this is crowded.
+_CROWD = 4096
+
 #: Bytes that are sorted at a time.
 _INDEX_BYTES = 1 << 19
 
@@ -117,9 +122,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
         found, parts, row = [], [], 0
         for ids, data, offsets in blocks.texts(block, 1 << 19):
             at, anchor, text = windows(data, offsets)
-            some = blocks.contained(anchor, wanted)
+            some = blocks.contained(anchor, wanted["hash"])
             at, anchor, text = at[some], anchor[some], text[some]
-            begin = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)))[:len(at)]
+            alone = blocks.contained(anchor, wanted["hash"][wanted["crowded"]])
+            anchor[alone] = span_hashes(data, at[alone], at[alone] + length)
+            begin = np.flatnonzero(alone | np.append(True, (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1))[:len(at)])
             own = np.empty(len(begin), _STRETCH)
             own["windows"] = np.diff(begin, append=len(at))
             place = at[begin]
@@ -135,27 +142,33 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
         first = order[np.append(True, (ordered["hash"][1:] != ordered["hash"][:-1]) | (ordered["digest"][1:] != ordered["digest"][:-1]))[:len(order)]]
         return found, first, parts
 
+    def text_sizes(found):
+        """Bytes that travel with each stretch; a window that goes by its own hash needs none."""
+        return np.where(found["hash"] == found["digest"], 0, found["windows"] + length - 1)
+
     def send(block, shared):
-        found, first, parts = stretches(block, blocks.values(shared))
+        found, first, parts = stretches(block, blocks.values(shared, blocks.SHARED))
         if not len(found):
             return blocks.table([], sent)
         counts = np.cumsum([0, *(len(p[3]) for p in parts)])
         raws = [p[1].tobytes() for p in parts]
-        part = np.searchsorted(counts, first, "right") - 1
-        texts = [raws[k][a:a + w + length - 1] for k, a, w in zip(
-            part.tolist(), np.concatenate([p[3] for p in parts])[first].tolist(), found["windows"][first].tolist())]
+        texts, places = [b""] * len(first), np.concatenate([p[3] for p in parts])
+        long = np.flatnonzero(text_sizes(found[first]))
+        part, places, sizes = np.searchsorted(counts, first[long], "right") - 1, places[first[long]], text_sizes(found[first[long]])
+        for i, k, a, size in zip(long.tolist(), part.tolist(), places.tolist(), sizes.tolist()):
+            texts[i] = raws[k][a:a + size]
         return blocks.table(blocks.parts(found[first], block["block"][0].as_py(), n, texts), sent)
 
     def compare(received):
         found, where = blocks.gathered(received, _STRETCH)
         text = np.frombuffer(b"".join(received["texts"].to_pylist()), np.uint8)
-        sizes = found["windows"] + length - 1
+        sizes = text_sizes(found)
         begin = np.cumsum(sizes) - sizes
         order = np.lexsort((found["start"], found["row"], where, found["doc"], found["digest"], found["hash"]))
         found, where, begin, sizes = found[order], where[order], begin[order], sizes[order]
         copy = ~np.append(True, (found["hash"][1:] != found["hash"][:-1]) | (found["digest"][1:] != found["digest"][:-1]))[:len(found)]
         out, to = [found[copy][["row", "start", "windows"]].astype(_REPEAT)], [where[copy]]
-        rest = np.flatnonzero(~copy)
+        rest = np.flatnonzero(~copy & (sizes > 0))
         rest = rest[np.lexsort((found["start"][rest], found["row"][rest], where[rest], found["doc"][rest], found["hash"][rest]))]
         found, where, begin, sizes = found[rest], where[rest], begin[rest], sizes[rest]
         limits, total = np.flatnonzero(np.append(True, found["hash"][1:] != found["hash"][:-1]))[:len(found)], np.cumsum(sizes)
@@ -182,7 +195,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
 
     def remove(block, asked):
         kind = asked["kind"].to_numpy()
-        found, first, parts = stretches(block, blocks.values(asked.filter(pa.array(kind == 0))))
+        found, first, parts = stretches(block, blocks.values(asked.filter(pa.array(kind == 0)), blocks.SHARED))
         copies = np.ones(len(found), bool)
         copies[first] = False
         repeats = np.concatenate([blocks.values(asked.filter(pa.array(kind == 1)), _REPEAT), found[copies][["row", "start", "windows"]].astype(_REPEAT)])
@@ -206,7 +219,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, with_text: bool =
     sent = "bucket int, block int, payload binary, texts binary"
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
     by_block = lambda df: df.groupBy("block")
-    shared = blocks.shared_anchors(dealt, n, anchors, 1 << 19)
+    shared = blocks.shared_anchors(dealt, n, anchors, 1 << 19, _CROWD)
     repeats = by_block(dealt).cogroup(by_block(shared)).applyInArrow(send, sent).groupBy("bucket").applyInArrow(compare, blocks._ANSWERS)
     both = shared.withColumn("kind", F.lit(0)).unionByName(repeats.withColumn("kind", F.lit(1)))
     return by_block(dealt).cogroup(by_block(both)).applyInArrow(remove, schema)

@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, gram: int = 8, with_text:
         return grams[at], np.searchsorted(first, at, "right") - 1
 
     def extend(block, shared):
-        wanted, found = blocks.values(shared), []
+        wanted, found = blocks.values(shared, blocks.SHARED)["hash"], []
         for ids, data, offsets in blocks.texts(block):
             hashes, anchor, text, _, _ = windows(data, offsets)
             at = np.flatnonzero(blocks.contained(anchor, wanted))

@@ -61,6 +61,23 @@ def test_repeated_bytes_equal_a_plain_search(spark, block_bytes):
     assert len(got) == len(rows) and all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_no_task_compares_a_whole_crowd(spark, monkeypatch):
+    index = repeated_bytes.RunLengthIndex
+
+    def bounded(text, *rest):
+        assert len(text) < 12_000
+        return index(text, *rest)
+
+    monkeypatch.setattr(repeated_bytes, "_CROWD", 50, raising=False)
+    monkeypatch.setattr(repeated_bytes, "_INDEX_BYTES", 1000)
+    rng = random.Random(2)
+    passage = prose(rng, 60)
+    rows = [(i, f"{prose(rng, 30)} {passage} {prose(rng, 30)}") for i in range(300)] + [(300, "y" * 300), (301, "y" * 170)]
+    monkeypatch.setattr(repeated_bytes, "RunLengthIndex", bounded)
+    got = repeated_bytes.remove_repeated_bytes(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain_bytes(rows)
+
+
 def test_rows_without_an_id_and_with_equal_ids(spark, block_bytes):
     rng = random.Random(3)
     one, two, other = prose(rng, 80), prose(rng, 80), prose(rng, 80)
