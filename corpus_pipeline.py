@@ -17,16 +17,32 @@ from orderscrub.llm.tables import read_table
 from orderscrub.llm.vocabulary import tokenizer_definition
 
 
+#: Column with a key of each row; doc_id may be null or repeated.
+_KEY = "_row_key"
+
+
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as a finished table in which every row has a key of its own."""
+    path = f"{config.run_folder(spark, 'keys')}/documents"
+    docs.withColumn(_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = quality.judge(docs, read_table(spark, data_dir, "labels")).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    keyed = _with_keys(spark, docs)
+    kept = quality.judge(keyed, read_table(spark, data_dir, "labels")).where("kept")
+    return keyed.join(kept.select(_KEY), _KEY, "left_semi").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of exact and near copies the document with the smallest id."""
-    kept = near_duplicates.find_near_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of exact and near copies the document with the smallest id; one without an id only if all are."""
+    keyed = _with_keys(spark, docs)
+    groups = near_duplicates.find_near_duplicates(keyed.select(F.col(_KEY).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(_KEY), "component_id").join(keyed.select(_KEY, "doc_id"), _KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _KEY))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{_KEY}")
+    return keyed.join(kept, _KEY, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

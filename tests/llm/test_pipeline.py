@@ -28,3 +28,14 @@ def test_stages_and_run(spark, tmp_path):
     assert all(texts[i] == text for i, text in clean.items())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r[0] for r in packed.select("doc_id").distinct().collect()} == {*clean, 53}
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(10)
+    one, two, three = (prose(rng, 120) for _ in range(3))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, [(None, one), (1, two), (1, "too short"), (1, two), (2, three), (None, three)])
+    good = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in good.collect()) == sorted([one, two, two, three, three])
+    left = corpus_pipeline.keep_one_of_each_group(spark, good, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, one), (1, two), (2, three)} and left.count() == 3
