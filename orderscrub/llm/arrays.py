@@ -166,3 +166,36 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     ends = np.cumsum(lengths)
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def _word_end(data: np.ndarray, at: int, end: int, separators: np.ndarray) -> int:
+    """The first separator at or behind ``at``, or ``end``."""
+    step = 256
+    while at < end:
+        found = np.flatnonzero(separators[data[at:min(at + step, end)]])
+        if len(found):
+            return at + int(found[0])
+        at, step = at + step, 2 * step
+    return end
+
+
+def word_runs(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, size: int = 2 << 20, overlap: int = 0):
+    """The words of all texts, about ``size`` bytes at a time, so that memory doesn't follow the longest text.
+
+    Yields the range of texts, their bytes, the start and end of every word, the
+    number of each text's first word, and how many words came before.  A text of
+    more than ``size`` bytes comes in several runs, cut between words; each but
+    its first begins with the last ``overlap`` words of the one before.
+    """
+    for a, b in slices(offsets, size):
+        begin, end = int(offsets[a]), int(offsets[b])
+        if end - begin <= size:
+            yield a, b, data[begin:end], *words(data[begin:end], offsets[a:b + 1] - begin, separators), 0
+            continue
+        stop, known = begin, 0
+        while stop < end:
+            stop = _word_end(data, stop + size, end, separators)
+            starts, ends, first = words(data[begin:stop], np.array([0, stop - begin]), separators)
+            yield a, b, data[begin:stop], starts, ends, first, known
+            known = min(overlap, len(starts))
+            begin = begin + int(starts[-known]) if known else stop
