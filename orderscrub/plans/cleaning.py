@@ -23,7 +23,7 @@ from orderscrub.functions.text import clean_product_field, parse_int_text, trim_
 from orderscrub.operators import survivors
 from orderscrub.operators.ids import assign_dense_ids
 from orderscrub.operators.lookup import attach_postcode, postcode_lookup
-from orderscrub.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_TEXT_COLUMNS
+from orderscrub.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, KEY_COLUMNS, RAW_TEXT_COLUMNS
 
 PRESETS = ("corrected", "as_written")
 
@@ -141,12 +141,21 @@ def clean_rows(staged: DataFrame, postcodes: DataFrame | None, preset: str = "co
         kept = survivors.keep_survivors(raw)
     else:
         kept = survivors.keep_survivors_as_written(raw)
-    cleaned = kept.withColumns(cleaned_values(preset))
-    if not with_city:
+    return clean_survivors(kept, staged, postcodes, preset, with_city)
+
+
+def clean_survivors(kept: DataFrame, staged: DataFrame, postcodes: DataFrame | None, preset: str = "corrected",
+                    with_city: bool = True) -> DataFrame:
+    """Clean rows of survivors that are chosen already; ``staged`` has their cities.
+
+    ``kept`` has the folded keys and the text columns.
+    """
+    cleaned = kept.withColumns({k: trim_text(k) for k in KEY_COLUMNS}).withColumns(cleaned_values(preset))
+    if with_city:
+        cleaned = with_clean_city(cleaned, staged, postcodes, preset)
+    else:
         cleaned = cleaned.withColumns({"city": F.lit(None).cast("string"), "zip_code": F.lit(None).cast("string")})
-        return cleaned.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
-    joined = with_clean_city(cleaned, staged, postcodes, preset)
-    return joined.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
+    return cleaned.select(*survivors.FOLDED_KEYS, *[c for c in CLEAN_COLUMNS if c not in ("id", "created_at")])
 
 
 def clean_order_lines(staged: DataFrame, postcodes: DataFrame | None) -> DataFrame:

@@ -9,6 +9,8 @@ read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from orderscrub import config
 from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text
 from orderscrub.operators import fuzzy, profiling, survivors
-from orderscrub.plans import cleaning, insights, profiles, reports
+from orderscrub.plans import clean_store, cleaning, insights, profiles, reports, withdrawal
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 from orderscrub.sources import deliveries, tables
 
@@ -463,23 +465,28 @@ def refresh_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_landing_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean table over staging, then upsert the landed drop into it; return the result."""
-    from orderscrub.plans import merge
-
-    staged, postcodes = _staged(spark, data_dir), _postcodes(spark, data_dir)
-    landed = tables.read_landed(spark, data_dir)
-    base = cleaning.write_clean_orders(staged, postcodes, config.table_path(spark, "merge_base"))
-    stored_path = config.table_path(spark, "merge_base_survivors")
-    survivors.raw_survivors(staged).write.mode("overwrite").parquet(stored_path)
-    merged_path = config.table_path(spark, "merge_result")
-    merge.merge_drop(base, spark.read.parquet(stored_path), landed, postcodes, config.table_path(spark, "merge_survivors")).write.mode(
-        "overwrite"
-    ).parquet(merged_path)
+    """Build the clean store over staging, then merge the landed drop into it; return the clean table."""
+    postcodes, landed = _postcodes(spark, data_dir), tables.read_landed(spark, data_dir)
+    folder = config.run_folder(spark, "merge")
+    clean_store.create(_staged(spark, data_dir), postcodes, folder)
+    clean_store.merge_drop(spark, folder, "landed_orders", landed, postcodes)
     # One folder for each drop, so that the report keeps what earlier drops left.
-    cleaning.missing_key_report(tables.stamp_loaded_at(landed)).write.mode("overwrite").parquet(
-        config.table_path(spark, "merge_missing_key_report") + "/drop=landed_orders"
-    )
-    return spark.read.parquet(merged_path)
+    cleaning.missing_key_report(tables.stamp_loaded_at(landed)).write.mode("overwrite").parquet(f"{folder}/missing_key_report/drop=landed_orders")
+    return clean_store.read_clean(spark, folder)
+
+
+#: A load that turned out to be faulty: rows loaded from the first time up to, but not including, the second.
+FAULTY_LOAD = (_dt.datetime(2024, 11, 25), _dt.datetime(2024, 12, 2))
+
+
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the faulty load of one week back out of staging, the clean table and the missing-key report; return the clean table."""
+    folder, postcodes = config.run_folder(spark, "withdraw"), _postcodes(spark, data_dir)
+    staged = _staged(spark, data_dir)
+    clean_store.create(staged, postcodes, folder)
+    withdrawal.create_dated(staged, folder)
+    withdrawal.withdraw_load(spark, folder, "faulty-week", *FAULTY_LOAD, postcodes)
+    return clean_store.read_clean(spark, folder)
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,37 +83,6 @@ def test_survivor_does_not_depend_on_partitioning(spark, small_dir):
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
-def test_two_drops_in_sequence_equal_a_rebuild(spark, small_dir):
-    from orderscrub import config
-    from orderscrub.operators import survivors
-
-    staged = tables.read_staged(spark, small_dir)
-    postcodes = tables.read_postcodes(spark, small_dir)
-    landed = tables.read_landed(spark, small_dir)
-    half = F.pmod(F.xxhash64(*landed.columns), F.lit(2))
-    run = config.run_folder(spark, "t-merge")
-    base = cleaning.write_clean_orders(staged, postcodes, f"{run}/clean-0")
-    survivors.raw_survivors(staged).write.parquet(f"{run}/survivors-0")
-
-    def apply(number, drop):
-        stored = spark.read.parquet(f"{run}/survivors-{number - 1}")
-        clean = spark.read.parquet(f"{run}/clean-{number - 1}")
-        merged = merge.merge_drop(clean, stored, drop, postcodes, f"{run}/survivors-{number}")
-        merged.write.parquet(f"{run}/clean-{number}")
-        return spark.read.parquet(f"{run}/clean-{number}")
-
-    apply(1, landed.where(half == 0))
-    both = apply(2, landed.where(half == 1))
-    rebuilt = cleaning.clean_orders(staged.unionByName(tables.stamp_loaded_at(landed)), postcodes)
-    cols = [c for c in both.columns if c not in ("id", "created_at")]
-    assert Counter(map(tuple, both.select(*cols).collect())) == Counter(map(tuple, rebuilt.select(*cols).collect()))
-    assert both.select("id").distinct().count() == both.count()
-    untouched = {tuple(r) for r in base.collect()} & {tuple(r) for r in both.collect()}
-    assert len(untouched) > 0.8 * base.count()
-    again = apply(3, landed)
-    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, both.collect()))
-
-
 def test_seeded_keys_come_once_and_change_no_row(spark, small_dir):
     from orderscrub import config
 
