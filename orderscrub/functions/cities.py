@@ -4,11 +4,14 @@ Raw city text is misspelt in many ways (swapped or dropped letters, country
 suffixes, other case).  The rules below map it to 33 canonical city names.
 They are data: five batches, each guarded by a range of the folded text's
 first letters, and one patch that wins over every batch.  Inside a batch the
-first branch whose prefix or part matches gives the label; a value that falls
-in a batch but matches no branch passes through unchanged.  Every guard and
-pattern reads the raw value, so rules never feed each other, and the batches
-cannot be merged: ``Avalon`` passes through the A batch but would become Lyon
-in the last one.
+first branch that matches gives the label; a value that falls in a batch but
+matches no branch passes through unchanged.  Every guard and branch reads the raw
+value, so rules never feed each other.
+
+Up to I, branches look for prefixes and parts of names.  From L on they follow
+from the names themselves: the first word of the text is one edit away from the
+name, or two that only move letters (``Lonodn``, ``Prtoo``).  So ``Lima`` isn't
+Milan, though it has the same letters but one.
 
 Two presets:
 
@@ -19,6 +22,7 @@ Two presets:
 * ``as_written`` reproduces the original script: no trimming, values outside
   every batch (initials J and K, leading spaces, digits) become NULL, and the
   three patterns keep the Cyrillic look-alike letters they were typed with.
+  From L on both presets follow the names.
 """
 
 from __future__ import annotations
@@ -37,11 +41,12 @@ from orderscrub.functions.text import ColumnOrName
 
 @dataclass(frozen=True)
 class Branch:
-    """One rule: ``label`` applies when the folded text starts with a prefix or contains a part."""
+    """One rule: ``label`` applies when the folded text starts with a prefix, contains a part or begins with a word like ``name``."""
 
     label: str
     prefixes: tuple[str, ...] = ()
     parts: tuple[str, ...] = ()
+    name: str = ""
 
 
 @dataclass(frozen=True)
@@ -58,8 +63,22 @@ def _b(label: str, prefixes: str = "", parts: str = "") -> Branch:
     return Branch(label, tuple(prefixes.split()), tuple(parts.split()))
 
 
-# The city rules of the original cleaning script, batch by batch and branch by
-# branch in their original order, folded to lower case.  Each line reads
+#: The names that the rules produce.
+CANONICAL_CITIES = (
+    "Amsterdam", "Antwerp", "Barcelona", "Bergen", "Berlin", "Birmingham", "Brussels", "Copenhagen", "Dublin", "Geneva", "Glasgow",
+    "Gothenburg", "Hamburg", "Leeds", "Lisbon", "London", "Lyon", "Madrid", "Manchester", "Marseille", "Milan", "Munich", "Naples",
+    "Oslo", "Paris", "Porto", "Rome", "Rotterdam", "Salzburg", "Stockholm", "Valencia", "Vienna", "Zurich",
+)
+
+
+def _similar(name: str, low: str, high: str | None) -> Batch:
+    """A batch for misspellings that begin in a range of letters: those of names with one of these as first or second letter."""
+    inside = lambda letter: letter >= low and (high is None or letter < high)
+    return Batch(name, low, high, tuple(Branch(c, name=c.lower()) for c in CANONICAL_CITIES if any(map(inside, c[:2].lower()))))
+
+
+# Up to I: the city rules of the original cleaning script, batch by batch and
+# branch by branch in their original order, folded to lower case.  Each line reads
 # label, prefixes (text starts with one), parts (text contains one).
 # Three parts of the C-I batch hold Cyrillic look-alike letters as typed:
 # U+0435 in "pnеh" and "оеnh", U+043E in "оеnh" and "оteh".
@@ -99,40 +118,8 @@ CITY_BATCHES_AS_WRITTEN = (
         _b("Vienna", "ivenna"),
         _b("Birmingham", "ibrmingham"),
     )),
-    Batch("l_to_n", "l", "o", (
-        _b("Leeds", "", "eed edes ees"),
-        _b("Lisbon", "", "isbo ibso isbn isob sibo"),
-        _b("London", "londo", "nodo odno onod ondn"),
-        _b("Lyon", "lyo lyn", "oyn"),
-        _b("Madrid", "mad", "adri aral ardi dari"),
-        _b("Manchester", "", "anchest naches cnhes ncehs chetser anches nchse nhces"),
-        _b("Marseille", "", "arseil rasel resi arsel seill arsie sreil"),
-        _b("Milan", "mila mial", "ilna lian"),
-        _b("Munich", "muni", "nuic uinc unci unih"),
-        _b("Naples", "", "aple alpe apls pale apel"),
-        _b("Antwerp", "natwerp"),
-        _b("Amsterdam", "masterdam"),
-        _b("Glasgow", "lgasgow"),
-    )),
-    Batch("o_to_z", "o", None, (
-        _b("Copenhagen", "", "openh cpenh nhage"),
-        _b("Gothenburg", "", "othenburg henbur"),
-        _b("London", "", "ondon lndon"),
-        _b("Oslo", "oslo olso solo", "osol"),
-        _b("Paris", "paris prais", "airs arsi"),
-        _b("Porto", "porto porot potro proto", "prto"),
-        _b("Rome", "rome rmoe", "rme roem orme roem"),
-        _b("Rotterdam", "", "otterd otted tterd tetrd ttred toterd ottera"),
-        _b("Salzburg", "", "alzburg albzu alzbu azlbu lazbu alzub alzbr"),
-        _b("Stockholm", "stock", "tockholm okcho otckh ockho ochko tcokh"),
-        _b("Dublin", "", "dblin"),
-        _b("Munich", "", "mnich"),
-        _b("Zurich", "", "urich zrich ruich uirch urcih urihc"),
-        _b("Valencia", "valen", "alencia aelncia laenc alecn alnec"),
-        _b("Vienna", "vien vinen", "ienna enna einn"),
-        _b("Lyon", "ylon", "lon"),
-        _b("Brussels", "rbussels"),
-    )),
+    _similar("l_to_n", "l", "o"),
+    _similar("o_to_z", "o", None),
 )
 
 # The last fix of the original script: raw values starting with this prefix
@@ -159,7 +146,7 @@ def _latinized(batches: tuple[Batch, ...]) -> tuple[Batch, ...]:
             b.low,
             b.high,
             tuple(
-                Branch(br.label, tuple(map(_latin, br.prefixes)), tuple(map(_latin, br.parts)))
+                Branch(br.label, tuple(map(_latin, br.prefixes)), tuple(map(_latin, br.parts)), br.name)
                 for br in b.branches
             ),
         )
@@ -181,14 +168,22 @@ def batches_for(preset: str) -> tuple[Batch, ...]:
     raise ValueError(f"unknown preset {preset!r}")
 
 
-def branch_regex(branch: Branch) -> str:
-    """A Java regular expression matching the folded text for one branch."""
+def _letters(word: str) -> str:
+    return f"array_join(array_sort(split({word}, '')), '')"
+
+
+def branch_sql(folded: str, branch: Branch) -> str:
+    """SQL that tests the folded text for one branch."""
+    if branch.name:
+        word, name = f"regexp_extract({folded}, '^[a-z]+', 0)", sql_string(branch.name)
+        edits = f"levenshtein({word}, {name}, 2)"  # -1 beyond two
+        return f"({edits} BETWEEN 0 AND 1 OR {edits} = 2 AND {_letters(word)} = {sql_string(''.join(sorted(branch.name)))})"
     alternatives = []
     if branch.prefixes:
         alternatives.append("^(?:" + "|".join(re.escape(p) for p in branch.prefixes) + ")")
     if branch.parts:
         alternatives.append("(?:" + "|".join(re.escape(p) for p in branch.parts) + ")")
-    return "|".join(alternatives)
+    return f"{folded} RLIKE {sql_string('|'.join(alternatives))}"
 
 
 def _guard_sql(folded: str, batch: Batch) -> str:
@@ -210,7 +205,7 @@ def batch_sql(raw: str, batch: Batch) -> str:
     """SQL for one batch's dry run: label of the first matching branch, else the text."""
     folded = f"lower({raw})"
     whens = " ".join(
-        f"WHEN {folded} RLIKE {sql_string(branch_regex(br))} THEN {sql_string(br.label)}" for br in batch.branches
+        f"WHEN {branch_sql(folded, br)} THEN {sql_string(br.label)}" for br in batch.branches
     )
     return f"CASE {whens} ELSE {raw} END"
 
@@ -227,11 +222,11 @@ def canonicalize_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branch
     """SQL for the guarded rule chain; see ``canonicalize``."""
     value = f"trim({raw})" if trim else raw
     folded = _folded_sql(value, latin)
-    whens = [f"WHEN {folded} RLIKE {sql_string(branch_regex(p))} THEN {sql_string(p.label)}" for p in patches]
+    whens = [f"WHEN {branch_sql(folded, p)} THEN {sql_string(p.label)}" for p in patches]
     for batch in batches:
         guard = _guard_sql(folded, batch)
         whens += [
-            f"WHEN {guard} AND {folded} RLIKE {sql_string(branch_regex(br))} THEN {sql_string(br.label)}"
+            f"WHEN {guard} AND {branch_sql(folded, br)} THEN {sql_string(br.label)}"
             for br in batch.branches
         ]
     covered = " OR ".join(_guard_sql(folded, b) for b in batches)
@@ -314,11 +309,11 @@ def deciding_rule_sql(raw: str, batches: tuple[Batch, ...], patches: tuple[Branc
     value gives ``batch:0`` and a value outside every batch NULL."""
     value = f"trim({raw})" if trim else raw
     folded = _folded_sql(value, latin)
-    whens = [f"WHEN {folded} RLIKE {sql_string(branch_regex(p))} THEN 'patch:{i + 1}'" for i, p in enumerate(patches)]
+    whens = [f"WHEN {branch_sql(folded, p)} THEN 'patch:{i + 1}'" for i, p in enumerate(patches)]
     for batch in batches:
         guard = _guard_sql(folded, batch)
         whens += [
-            f"WHEN {guard} AND {folded} RLIKE {sql_string(branch_regex(br))} THEN '{batch.name}:{i + 1}'"
+            f"WHEN {guard} AND {branch_sql(folded, br)} THEN '{batch.name}:{i + 1}'"
             for i, br in enumerate(batch.branches)
         ]
         whens.append(f"WHEN {guard} THEN '{batch.name}:0'")

@@ -40,7 +40,8 @@ _LAYOUT = {
 def _date_sql(text: str, styles: tuple[str, ...]) -> str:
     # The shape check fixes digit counts and the whole-text match; the strict
     # parser then rejects impossible days.  Month names are read in any case.
-    branches = [
+    # There is no year 0 in the calendar, though the parser has one.
+    branches = [f"WHEN contains({text}, '0000') THEN CAST(NULL AS DATE)"] + [
         f"WHEN {text} RLIKE {sql_string(_LAYOUT[style][0])} THEN try_to_date({text}, {sql_string(_LAYOUT[style][1])})"
         for style in styles
     ]

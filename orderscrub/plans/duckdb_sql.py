@@ -96,6 +96,11 @@ def discount_as_written(x: str) -> str:
 
 
 def _branch(folded: str, br) -> str:
+    if br.name:
+        word = f"regexp_extract({folded}, '^[a-z]+')"
+        letters = f"array_to_string(list_sort(string_split({word}, '')), '')"
+        edits = f"levenshtein({word}, {_q(br.name)})"
+        return f"({edits} <= 1 OR ({edits} = 2 AND {letters} = {_q(''.join(sorted(br.name)))}))"
     tests = [f"starts_with({folded}, {_q(p)})" for p in br.prefixes]
     tests += [f"contains({folded}, {_q(p)})" for p in br.parts]
     return "(" + " OR ".join(tests) + ")"
@@ -670,7 +675,77 @@ both_rows AS (SELECT old, new FROM old JOIN new ON lower(old.order_id) = lower(n
     f"count(*) FILTER (old.{c} <> new.{c}) AS changed_rows, count(*) FILTER (old.{c} IS NULL AND new.{c} IS NOT NULL) AS filled_rows, "
     f"count(*) FILTER (old.{c} IS NOT NULL AND new.{c} IS NULL) AS emptied_rows FROM both_rows" for c in RAW if c not in ("order_id", "customer_id"))
 
+KPIS_FOR_ANY_PERIOD_SQL = _over_clean("""
+, dated AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM clean WHERE order_date IS NOT NULL),
+months AS (SELECT DISTINCT month FROM dated),
+totals AS (
+  SELECT a.month AS first_month, b.month AS last_month, CAST(coalesce(sum(total_price), 0) * 100 AS HUGEINT) AS cents,
+         count(DISTINCT lower(order_id)) AS orders, count(DISTINCT lower(customer_id)) AS customers
+  FROM months a JOIN months b ON a.month <= b.month JOIN dated d ON d.month BETWEEN a.month AND b.month GROUP BY 1, 2)
+SELECT first_month, last_month, CAST(CAST(cents AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS total_revenue, orders AS total_orders,
+       CAST(CAST(sign(cents) * ((abs(cents) * 2 + orders) // (2 * orders)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS avg_order_value,
+       customers AS total_customers
+FROM totals
+""")
+
+# Every staged row's fate on its way to the clean table, from window functions over all rows.
+REVENUE_RECONCILIATION_SQL = f"""
+WITH amounts AS (
+  SELECT *, {money_corrected('total_price')} AS amount, lower({trim('order_id')}) AS ok, lower({trim('customer_id')}) AS ck,
+         coalesce(lower({trim('product_id')}), '') AS pk, row_number() OVER (PARTITION BY {', '.join(RAW)}) AS copy
+  FROM staged_orders),
+keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY ok, ck ORDER BY {_SURVIVOR_ORDER}) AS in_order,
+         row_number() OVER (PARTITION BY ok, ck, pk ORDER BY {_SURVIVOR_ORDER}) AS in_product
+  FROM amounts WHERE ok <> '' AND ck <> '' AND copy = 1),
+fates AS (
+  SELECT CASE WHEN in_order = 1 THEN 'kept' WHEN in_product > 1 THEN 'other version' ELSE 'lost line' END AS fate, amount FROM keyed
+  UNION ALL SELECT 'repeat', amount FROM amounts WHERE ok <> '' AND ck <> '' AND copy > 1
+  UNION ALL SELECT 'missing key', amount FROM amounts WHERE NOT coalesce(ok <> '' AND ck <> '', false))
+SELECT f.fate, count(x.fate) AS raw_rows, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS revenue,
+       count(x.fate) - count(amount) AS unread_totals
+FROM (VALUES ('missing key'), ('repeat'), ('kept'), ('other version'), ('lost line')) f(fate) LEFT JOIN fates x ON x.fate = f.fate
+GROUP BY f.fate
+"""
+
+VALUE_FORMAT_REPORT_SQL = "SELECT column_name, format, CAST(sum(staged) AS BIGINT) AS staged_rows, CAST(sum(1 - staged) AS BIGINT) AS landed_rows, min(value) AS example FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, {flag} AS staged, regexp_replace(regexp_replace({c}, '[0-9]', '9', 'g'), '[A-Za-z]+', 'A', 'g') AS format FROM {table}"
+    for c in RAW for table, flag in (("staged_orders", 1), ("landed_orders", 0))) + ") v GROUP BY 1, 2"
+
+
+def _misread(raw: str, price: str, expected: str) -> str:
+    body = f"regexp_replace(translate({raw}, ' $()-', ''), 'usd', '', 'gi')"
+    other = f"(CAST(round(CAST('0' || replace({body}, ',', '.') AS DECIMAL(20,3)), 2) AS DECIMAL(10,2)) * sign({price}))"
+    ratio = lambda x: f"greatest(abs({x}), {expected}) / least(abs({x}), {expected})"
+    return (f"CASE WHEN regexp_full_match({body}, '[0-9]*[.,][0-9]{{3}}') THEN CASE WHEN {price} <> 0 AND {other} <> 0 AND {expected} IS NOT NULL "
+            f"AND {ratio(other)} < {ratio(price)} THEN {other} ELSE {price} END ELSE {price} END")
+
+
+REPAIR_MISREAD_PRICES_SQL = f"""
+WITH sizes AS (
+  SELECT lower({trim('product_id')}) AS pk, abs({money_corrected('unit_price')}) AS size FROM staged_orders
+  WHERE {trim('product_id')} <> '' AND NOT coalesce(regexp_full_match(regexp_replace(translate(unit_price, ' $()-', ''), 'usd', '', 'gi'), '[0-9]*[.,][0-9]{{3}}'), false)),
+usual AS (
+  SELECT pk, CAST(quantile_disc(size, 0.5) AS DOUBLE) AS usual FROM sizes WHERE size > 0 GROUP BY pk),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lower({trim('order_id')}), lower({trim('customer_id')}) ORDER BY {_SURVIVOR_ORDER}) AS rn
+  FROM staged_orders WHERE {trim('order_id')} <> '' AND {trim('customer_id')} <> ''),
+clean AS (
+  SELECT {trim('order_id')} AS order_id, {trim('customer_id')} AS customer_id, unit_price AS raw_unit, total_price AS raw_total,
+         {money_corrected('unit_price')} AS old_unit_price, {money_corrected('total_price')} AS old_total_price,
+         usual, usual * coalesce(nullif(abs({parse_int('quantity')}), 0), 1) AS usual_total
+  FROM ranked LEFT JOIN usual ON pk = lower({trim('product_id')}) WHERE rn = 1),
+repaired AS (
+  SELECT order_id, customer_id, old_unit_price, CAST({_misread('raw_unit', 'old_unit_price', 'usual')} AS DECIMAL(10,2)) AS unit_price,
+         old_total_price, CAST({_misread('raw_total', 'old_total_price', 'usual_total')} AS DECIMAL(10,2)) AS total_price FROM clean)
+SELECT * FROM repaired WHERE unit_price IS DISTINCT FROM old_unit_price OR total_price IS DISTINCT FROM old_total_price
+"""
+
 QUERIES: dict[str, str] = {
+    "kpis_for_any_period": KPIS_FOR_ANY_PERIOD_SQL,
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "value_format_report": VALUE_FORMAT_REPORT_SQL,
+    "repair_misread_prices": REPAIR_MISREAD_PRICES_SQL,
     "city_batch_a": CITY_BATCH_A_SQL,
     "city_batch_b": CITY_BATCH_B_SQL,
     "city_batch_c_to_i": CITY_BATCH_C_TO_I_SQL,

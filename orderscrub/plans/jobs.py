@@ -18,7 +18,7 @@ from orderscrub import config
 from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text
 from orderscrub.operators import fuzzy, profiling, survivors
-from orderscrub.plans import clean_store, cleaning, insights, profiles, reports, withdrawal
+from orderscrub.plans import audits, clean_store, cleaning, dashboard_updates, insights, periods, prices, profiles, reports, sales_model, withdrawal
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 from orderscrub.sources import deliveries, tables
 
@@ -579,3 +579,52 @@ def stage_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered files into a new staging table, every line once however often its file came."""
     config.apply_defaults(spark)
     return deliveries.stage_deliveries(deliveries.read_deliveries(spark, data_dir), config.run_folder(spark, "deliveries"))
+
+
+# Reports kept up to date, data model, audits ---------------------------------------
+
+def update_dashboard_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write store and dashboard over staging, merge the landed drop, update the reports from its changes; return what changed."""
+    folder, postcodes = config.run_folder(spark, "dashboard-update"), _postcodes(spark, data_dir)
+    dashboard_updates.create(clean_store.create(_staged(spark, data_dir), postcodes, f"{folder}/store"), f"{folder}/dashboard")
+    clean_store.merge_drop(spark, f"{folder}/store", "landed_orders", tables.read_landed(spark, data_dir), postcodes)
+    changes = clean_store.read_changes(spark, f"{folder}/store", "landed_orders")
+    return dashboard_updates.update(spark, f"{folder}/dashboard", "landed_orders", changes)
+
+
+def kpis_for_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the KPI cards of every range of months, for the dashboard's date slicer."""
+    return _written(periods.period_kpis(_written(_clean(spark, data_dir), "period_rows")), "period_kpis")
+
+
+def publish_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales table and its six describing tables; return the sales table."""
+    staged = _staged(spark, data_dir)
+    clean = _written(cleaning.clean_rows(staged, _postcodes(spark, data_dir)), "sales_model_rows")
+    return sales_model.publish(spark, clean, insights.product_catalog(staged), config.table_path(spark, "sales_model"))
+
+
+def repair_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table with repaired prices; return the rows that were repaired."""
+    staged, folder = _staged(spark, data_dir), config.run_folder(spark, "prices")
+    clean = clean_store.create(staged, _postcodes(spark, data_dir), folder)
+    repaired = prices.repair_prices(clean, clean_store.read_survivors(spark, folder), prices.usual_prices(staged))
+    repaired.write.parquet(f"{folder}/repaired")
+    return prices.changed_prices(spark.read.parquet(f"{folder}/repaired"))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of staging by what becomes of them on the way to the dashboard."""
+    return audits.revenue_reconciliation(_staged(spark, data_dir))
+
+
+def value_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formats in every raw column of staging and the landed drop."""
+    return audits.value_formats(_staged(spark, data_dir), tables.read_landed(spark, data_dir))
+
+
+def profile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a profile of every raw column per month of loading; return them with those of the whole table."""
+    path = f"{config.run_folder(spark, 'profiles')}/months"
+    audits.store_profiles(_staged(spark, data_dir), path)
+    return audits.read_profiles(spark, path)

@@ -12,13 +12,17 @@ SPELLINGS = {
     "b": "Barclona=Barcelona Begren=Bergen Belrin=Berlin Birmignham=Birmingham Brusesls=Brussels",
     "c_to_i": """Coepnhagen=Copenhagen Dubiln=Dublin Genvea=Geneva Galsgow=Glasgow Gotehnburg=Gothenburg Hamubrg=Hamburg Ebrlin=Berlin
                  Ebrgen=Bergen Eleds=Leeds Ilsbon=Lisbon Imlan=Milan Ivenna=Vienna Ibrmingham=Birmingham""",
-    "l_to_n": """Ledes=Leeds Libson=Lisbon Lonodn=London Loyn=Lyon Mardid=Madrid Mancehster=Manchester Marsielle=Marseille Mlian=Milan
-                 Muncih=Munich Napels=Naples Natwerp=Antwerp Masterdam=Amsterdam Lgasgow=Glasgow""",
-    "o_to_z": """Ocpenhagen=Copenhagen Ogthenburg=Gothenburg Olndon=London Osol=Oslo Pairs=Paris Prtoo=Porto Roem=Rome
-                 Rottredam=Rotterdam Salzbrug=Salzburg Stcokholm=Stockholm Udblin=Dublin Umnich=Munich Zruich=Zurich
-                 Valecnia=Valencia Veinna=Vienna Ylon=Lyon Rbussels=Brussels""",
+    "l_to_n": """Masterdam=Amsterdam Natwerp=Antwerp Lgasgow=Glasgow Ledes=Leeds Libson=Lisbon Lonodn=London Loyn=Lyon Mardid=Madrid
+                 Mancehster=Manchester Marsielle=Marseille Mlian=Milan Muncih=Munich Napels=Naples""",
+    "o_to_z": """Rbussels=Brussels Ocpenhagen=Copenhagen Udblin=Dublin Ogthenburg=Gothenburg Olndon=London Ylon=Lyon Umnich=Munich Osol=Oslo
+                 Pairs=Paris Prtoo=Porto Roem=Rome Rottredam=Rotterdam Salzbrug=Salzburg Stcokholm=Stockholm Valecnia=Valencia Veinna=Vienna
+                 Zruich=Zurich""",
 }
 
+#: Names that look like a city of the rules but aren't it, and cities with an addition or a letter missing.
+OTHERS = {"Lima": "Lima", "Toulon": "Toulon", "Ravenna": "Ravenna", "Nome": "Nome", "Milan (IT)": "Milan", "london, UK": "London", "Oslo-NO": "Oslo",
+          "Manchster": "Manchester", "urich": "Zurich", "Lisbоn": "Lisbon", "New York": "New York"}
+
 
 def test_every_rule_reads_its_misspelling(spark):
     expected = {}
@@ -30,3 +34,8 @@ def test_every_rule_reads_its_misspelling(spark):
     rows = spark.createDataFrame([(s,) for s in expected], "raw string")
     found = rows.select("raw", cities.deciding_rule("raw"), cities.standardize_city(F.concat(F.lit(" "), F.upper("raw")))).collect()
     assert {raw: (rule, city) for raw, rule, city in found} == expected
+
+
+def test_other_names_stay_and_additions_go(spark):
+    rows = spark.createDataFrame([(s,) for s in OTHERS], "raw string")
+    assert dict(map(tuple, rows.select("raw", cities.standardize_city("raw")).collect())) == OTHERS

@@ -122,8 +122,8 @@ CITY_CASES = [
     ("nAtwerp", "Antwerp", "Antwerp"),
     ("oLndon", "London", "London"),
     ("yLon", "Lyon", "Lyon"),
-    ("Toulon", "Lyon", "Lyon"),
-    ("Ravenna", "Vienna", "Vienna"),
+    ("Toulon", "Toulon", "Toulon"),
+    ("Ravenna", "Ravenna", "Ravenna"),
     ("Zurich", "Zurich", "Zurich"),
     ("Rome", "Rome", "Rome"),
     (" Paris", None, "Paris"),
@@ -132,7 +132,7 @@ CITY_CASES = [
     # Made-up spellings with Cyrillic look-alike letters (U+043E, U+0435, U+0441).
     ("Lisbоn", "Lisbоn", "Lisbon"),
     ("Rоme", "Rоme", "Rome"),
-    ("Сopenhagen", "Copenhagen", "Copenhagen"),
+    ("Сopenhagen", "Сopenhagen", "Copenhagen"),
     (None, None, None),
 ]
 
