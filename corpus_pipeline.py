@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from orderscrub import config
 from orderscrub.llm import decontamination, near_duplicates, packing, quality, secrets
-from orderscrub.llm.tables import read_table
+from orderscrub.llm.tables import read_table, saved
 from orderscrub.llm.vocabulary import tokenizer_definition
 
 
 #: Column with a key of each row; doc_id may be null or repeated.
 _KEY = "_row_key"
 
+#: Column with all columns of a row.
+_ROW = "_row"
+
+#: Most keys that are sent to every executor: 16 MB of numbers.
+_BROADCAST_KEYS = 2_000_000
+
 
 def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` as a finished table in which every row has a key of its own."""
@@ -29,10 +35,12 @@ def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    keyed = _with_keys(spark, docs)
-    kept = quality.judge(keyed, read_table(spark, data_dir, "labels")).where("kept")
-    return keyed.join(kept.select(_KEY), _KEY, "left_semi").select(*docs.columns)
+    """Documents that the quality rules keep.
+
+    Each row travels through the rules as a whole, so texts are never joined.
+    """
+    whole = docs.withColumn(_ROW, F.struct(*docs.columns))
+    return quality.judge(whole, read_table(spark, data_dir, "labels")).where("kept").select(f"{_ROW}.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +50,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     members = groups.select(F.col("doc_id").alias(_KEY), "component_id").join(keyed.select(_KEY, "doc_id"), _KEY)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _KEY))
     kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{_KEY}")
-    return keyed.join(kept, _KEY, "left_semi").select(*docs.columns)
+    copies = saved(members.select(_KEY).join(kept, _KEY, "left_anti"))
+    if copies.count() <= _BROADCAST_KEYS:  # else texts are shuffled to their keys
+        copies = F.broadcast(copies)
+    return keyed.join(copies, _KEY, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
