@@ -9,7 +9,8 @@
 3. Banding: documents that agree in one of 32 bands of 4 slots are candidates.
    Two documents at the threshold share a band with a probability of 1 - 5e-6.
    Every member of a band is tied to its smallest, not to all others, and
-   connected ties make up a group of candidates.
+   connected ties make up a group of candidates.  Ties that copies have in common
+   are followed once.
 4. Verification: in each group, whole shingle sets are compared and a union-find
    forest joins those over the threshold.  A document already joined isn't compared
    again, so a group of near copies costs little more than one pass.
@@ -163,7 +164,10 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = signed.where("n_shingles > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     first = signed.join(sets, ["doc_id", "key1", "key2"], "left_semi").select("doc_id", F.explode("bands").alias("band"))
     least = first.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b < most").select("band", "b")
-    groups = components(first.join(least, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
+    # The smallest members of a document's bands are tied to the smallest of all; copies of a text repeat most of these ties.
+    leaders = first.join(least, "band").groupBy("doc_id").agg(F.collect_set("b").alias("leaders"))
+    ties = leaders.select(F.explode(F.array_union("leaders", F.array("doc_id"))).alias("a"), F.array_min("leaders").alias("b"))
+    groups = components(ties.where("a > b"))
 
     weight = F.col("n_shingles") + DOCUMENT
     parts = lambda total: F.ceil(total / PART).cast("int")
