@@ -65,17 +65,3 @@ def parse_order_date(c: ColumnOrName) -> Column:
 def parse_order_date_as_written(c: ColumnOrName) -> Column:
     """Order date as the original script computes it: the month-name retry never fires."""
     return registry.call(PARSE_DATE_AS_WRITTEN, c)
-
-
-def parse_date_text(c: ColumnOrName, styles: tuple[str, ...] = STYLES) -> Column:
-    """Parse raw date text with any subset of the styles ``us``, ``iso``, ``month_name``."""
-    unknown = set(styles) - set(_LAYOUT)
-    if unknown:
-        raise ValueError(f"unknown date styles {sorted(unknown)}")
-    name = registry.define("scrub_parse_date_" + "_".join(styles), "s STRING", "DATE", _date_sql("trim(s)", styles))
-    return registry.call(name, c)
-
-
-def month_start(c: ColumnOrName) -> Column:
-    """First day of the date's calendar month."""
-    return F.trunc(_col(c), "month")

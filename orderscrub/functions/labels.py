@@ -74,15 +74,6 @@ DISCOUNT_AS_WRITTEN = registry.define(
 )
 
 
-def map_aliases(c: ColumnOrName, aliases: dict[str, list[str]], trim_both: bool = True) -> Column:
-    """Canonical label for a known spelling, else the raw value unchanged."""
-    name = registry.define(
-        "scrub_aliases_" + hashlib.sha1(repr((aliases, trim_both)).encode()).hexdigest()[:16],
-        "s STRING", "STRING", _alias_body(aliases, trim_both),
-    )
-    return registry.call(name, c)
-
-
 def clean_payment_method(c: ColumnOrName) -> Column:
     """Payment method under the corrected rules."""
     return registry.call(PAYMENT, c)

@@ -19,17 +19,6 @@ def trim_text(c: ColumnOrName) -> Column:
     return F.trim(_col(c))
 
 
-def rtrim_text(c: ColumnOrName) -> Column:
-    """Remove trailing spaces only."""
-    return F.rtrim(_col(c))
-
-
-def is_blank(c: ColumnOrName) -> Column:
-    """True for NULL and for text that is empty once spaces are trimmed."""
-    col = _col(c)
-    return col.isNull() | (F.trim(col) == F.lit(""))
-
-
 def blank_to_null(c: ColumnOrName) -> Column:
     """Trimmed text, with an empty result turned into NULL."""
     return F.nullif(F.trim(_col(c)), F.lit(""))
