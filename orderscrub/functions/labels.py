@@ -12,8 +12,6 @@ space defeats the match.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column
 
 from orderscrub.functions import registry
