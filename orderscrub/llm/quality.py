@@ -104,6 +104,11 @@ def levels() -> Column:
     return F.array(*[reached(sql, ladder) for sql, ladder in RULES.values()])
 
 
+def _few(strata: DataFrame) -> DataFrame:
+    """A saved table with a row for each stratum, to be sent to all tasks if it is small: a large stratum then stays where its rows are."""
+    return F.broadcast(strata) if strata.count() <= _BROADCAST_STRATA else strata
+
+
 def certified_cutoffs(labelled: DataFrame, false_rejection: float, error: float) -> DataFrame:
     """stratum and cutoffs: for each rule the least level that it rejects, or null; one row for each stratum.
 
@@ -123,7 +128,7 @@ def certified_cutoffs(labelled: DataFrame, false_rejection: float, error: float)
         if best.isEmpty():
             break
         chosen.append(best.select("stratum", F.lit(len(chosen)).alias("place"), "best.rule", "best.level"))
-        left = left.join(best, "stratum").where(F.get("levels", F.col("best.rule")) < F.col("best.level")).drop("best")
+        left = left.join(_few(best), "stratum").where(F.get("levels", F.col("best.rule")) < F.col("best.level")).drop("best")
     none = F.array().cast("array<struct<place: int, rule: int, level: int>>")
     if not chosen:
         return strata.select("stratum", F.array(*[F.lit(None).cast("int")] * len(RULES)).alias("cutoffs"))
@@ -133,7 +138,7 @@ def certified_cutoffs(labelled: DataFrame, false_rejection: float, error: float)
     # Cutoffs come down their ladders one step at a time, one rule after the other; a document is lost from a certain step on.
     since = F.array_min(F.transform("order", lambda x: F.when(F.get("levels", x["rule"]) >= x["level"],
                                                               (x["place"] + 1) * steps - (F.get("levels", x["rule"]) - x["level"]))))
-    certifying = labelled.where("good and not chooses").join(order, "stratum").withColumn("since", since)
+    certifying = labelled.where("good and not chooses").join(_few(order), "stratum").withColumn("since", since)
     tallies = certifying.groupBy("stratum").agg(F.count("*").alias("good"), F.array(*[F.count_if(F.col("since") <= k) for k in range(1, steps * len(RULES) + 1)]).alias("lost"))
     most = tallies.withColumn("most", most_rejected(F.col("good"), false_rejection, error / max(1, order.count())))
     allowed = order.join(most.select("stratum", F.size(F.filter("lost", lambda x: x <= F.col("most"))).alias("allowed")), "stratum", "left")
@@ -160,9 +165,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejec
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     beyond_base = F.transform("levels", lambda level: F.when(failed, 0).otherwise(level))  # cutoffs neither catch nor lose what fails anyway
     cutoffs = saved(certified_cutoffs(counts.select("doc_id", "stratum", beyond_base.alias("levels")).join(good, "doc_id"), false_rejection, error))
-    small = cutoffs.count() <= _BROADCAST_STRATA
     rejected = F.exists(F.arrays_zip("levels", "cutoffs"), lambda x: F.coalesce(x["levels"] >= x["cutoffs"], F.lit(False)))
-    return (counts.join(F.broadcast(cutoffs) if small else cutoffs, "stratum", "left")
+    return (counts.join(_few(cutoffs), "stratum", "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(rejected, F.lit(False)))
             .drop("stratum", "levels", "cutoffs"))
 
