@@ -157,22 +157,30 @@ def shipping_time(clean: DataFrame) -> DataFrame:
         reached(50).alias("median_days"), reached(90).alias("p90_days"))
 
 
-def order_status_history(staged: DataFrame) -> DataFrame:
-    """Periods of unchanged status of each order line, from the statuses that successive loads showed.
+LINE_KEYS = ["order_key", "customer_key", "product_key"]
 
-    Where rows of one load differ, the smallest status counts, NULL last.
-    """
-    line = ["order_key", "customer_key", "product_key"]
+
+def line_statuses(staged: DataFrame) -> DataFrame:
+    """The status of each order line at each time it was loaded; where rows of one load differ, the smallest, NULL last."""
     keys = [fold_key("order_id").alias("order_key"), fold_key("customer_id").alias("customer_key"),
             F.nullif(fold_key("product_id"), F.lit("")).alias("product_key")]
     raw = staged.where(survivors.has_key()).groupBy(*keys, "loaded_at", "order_status").agg(F.lit(1))
     status = labels.clean_order_status("order_status")
-    loads = raw.select(*line, "loaded_at", status.alias("status")).groupBy(*line, "loaded_at").agg(
+    return raw.select(*LINE_KEYS, "loaded_at", status.alias("status")).groupBy(*LINE_KEYS, "loaded_at").agg(
         F.min("status").alias("order_status"))  # min skips NULL unless there is nothing else
-    in_time = Window.partitionBy(*line).orderBy("loaded_at")
+
+
+def status_periods(loads: DataFrame, *carried: str) -> DataFrame:
+    """Periods of unchanged status of each line, with the columns ``carried`` of the load that begins them."""
+    in_time = Window.partitionBy(*LINE_KEYS).orderBy("loaded_at")
     before = F.lag(F.struct("order_status")).over(in_time)
     changed = loads.withColumn("before", before).where("before IS NULL OR NOT (before.order_status <=> order_status)")
-    return changed.select(*line, "order_status", F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_time).alias("valid_to"))
+    return changed.select(*LINE_KEYS, "order_status", F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_time).alias("valid_to"), *carried)
+
+
+def order_status_history(staged: DataFrame) -> DataFrame:
+    """Periods of unchanged status of each order line, from the statuses that successive loads showed."""
+    return status_periods(line_statuses(staged))
 
 
 # Changes of rules and types -----------------------------------------------------------
