@@ -18,7 +18,9 @@ from orderscrub import config
 from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text
 from orderscrub.operators import fuzzy, profiling, survivors
-from orderscrub.plans import audits, clean_store, cleaning, dashboard_updates, insights, periods, prices, profiles, reports, sales_model, withdrawal
+from orderscrub.plans import (
+    audits, clean_store, cleaning, dashboard_updates, delivery_loads, insights, periods, prices, profiles, reports, sales_model, withdrawal,
+)
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 from orderscrub.sources import deliveries, tables
 
@@ -581,6 +583,13 @@ def stage_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.stage_deliveries(deliveries.read_deliveries(spark, data_dir), config.run_folder(spark, "deliveries"))
 
 
+def load_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables over staging, then load all delivered export files; return what each delivery changed."""
+    folder, postcodes = config.run_folder(spark, "daily"), _postcodes(spark, data_dir)
+    delivery_loads.create(_staged(spark, data_dir), postcodes, folder)
+    return delivery_loads.load(spark, folder, deliveries.read_deliveries(spark, data_dir), postcodes)
+
+
 # Reports kept up to date, data model, audits ---------------------------------------
 
 def update_dashboard_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
