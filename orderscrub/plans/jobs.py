@@ -19,7 +19,7 @@ from orderscrub.functions import cities, dates, labels, money
 from orderscrub.functions.text import clean_product_field, parse_int_text
 from orderscrub.operators import fuzzy, profiling, survivors
 from orderscrub.plans import (
-    audits, clean_store, cleaning, dashboard_updates, delivery_loads, insights, periods, prices, profiles, reports, sales_model, withdrawal,
+    audits, clean_store, cleaning, dashboard_updates, delivery_loads, forecast, insights, periods, prices, profiles, reports, sales_model, withdrawal,
 )
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 from orderscrub.sources import deliveries, tables
@@ -622,6 +622,14 @@ def repair_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.changed_prices(spark.read.parquet(f"{folder}/repaired"))
 
 
+def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every product category in the coming eight weeks, from clean rows with repaired prices."""
+    staged = _staged(spark, data_dir)
+    stored = _written(survivors.raw_survivors(staged), "forecast_survivors")
+    clean = cleaning.clean_rows(stored, None, with_city=False)
+    return forecast.forecast_revenue(_written(prices.repair_prices(clean, stored, prices.usual_prices(staged)), "forecast_rows"))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue of staging by what becomes of them on the way to the dashboard."""
     return audits.revenue_reconciliation(_staged(spark, data_dir))
