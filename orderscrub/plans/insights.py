@@ -120,6 +120,29 @@ def products_bought_together(staged: DataFrame) -> DataFrame:
 CUBE_COLUMNS = ["month", "product_category", "order_status", "payment_method"]
 
 
+def _written_out(column: str) -> F.Column:
+    """A value with its length, so that several in a row can't be confused with others; NULL is a dash."""
+    return F.coalesce(F.concat(F.length(F.col(column).cast("string")), F.lit(":"), F.col(column).cast("string")), F.lit("-"))
+
+
+def _distinct_in_cube(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """How many different values of ``key`` each row of the cube has; ``place`` is its breakdown and values, written out.
+
+    The cells in which a key occurs are gathered first, and keys with the same cells counted
+    together.  So rows are shuffled once, and not once for each of the 16 breakdowns.
+    """
+    cell = F.struct(*[_written_out(c).alias(c) for c in CUBE_COLUMNS])
+    held = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+    alike = held.groupBy("cells").agg(F.count(F.lit(1)).alias("n"))
+    breakdowns = [[c for i, c in enumerate(CUBE_COLUMNS) if bits >> i & 1] for bits in range(1 << len(CUBE_COLUMNS))]
+
+    def places(found: F.Column) -> F.Column:
+        return F.array(*[F.concat(F.lit(",".join(kept)), *[found[c] if c in kept else F.lit("-") for c in CUBE_COLUMNS]) for kept in breakdowns])
+
+    place = F.explode(F.array_distinct(F.flatten(F.transform("cells", places))))
+    return alike.select(place.alias("place"), "n").groupBy("place").agg(F.sum("n").alias(name))
+
+
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Revenue, orders and customers for every combination of month, category, status and payment method.
 
@@ -129,9 +152,11 @@ def sales_cube(clean: DataFrame) -> DataFrame:
         F.trunc("order_date", "month").alias("month"), F.lower("product_category").alias("product_category"), "order_status",
         "payment_method", "total_price", F.lower("order_id").alias("order_id"), F.lower("customer_id").alias("customer_id"))
     names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
-    cube = rows.cube(*CUBE_COLUMNS).agg(
-        names.alias("breakdown"), F.sum("total_price").cast(REVENUE).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+    cells = rows.groupBy(*CUBE_COLUMNS).agg(F.sum("total_price").alias("revenue"))
+    cube = cells.cube(*CUBE_COLUMNS).agg(names.alias("breakdown"), F.sum("revenue").cast(REVENUE).alias("revenue"))
+    cube = cube.withColumn("place", F.concat("breakdown", *[_written_out(c) for c in CUBE_COLUMNS]))
+    for key, name in (("order_id", "orders"), ("customer_id", "customers")):
+        cube = cube.join(_distinct_in_cube(rows, key, name), "place", "left").fillna(0, [name])
     shown = clean.where("product_category IS NOT NULL").groupBy(F.lower("product_category").alias("folded")).agg(
         F.min("product_category").alias("shown"))
     named = cube.join(shown, F.col("product_category") == F.col("folded"), "left").withColumn("product_category", F.col("shown"))

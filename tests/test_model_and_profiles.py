@@ -1,5 +1,6 @@
 """The published sales model and the stored column profiles against direct looks at the rows."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -61,3 +62,25 @@ def test_a_column_of_nulls_has_no_frequent_value(spark, small_dir):
     audits.store_profiles(tables.read_staged(spark, small_dir).limit(9).withColumn("city", F.lit(None).cast("string")), path)
     row = audits.read_profiles(spark, path).where("column_name = 'city' AND load_month IS NULL").first()
     assert tuple(row)[2:] == (9, 9, 0, None, None)
+
+
+def test_cube_counts_each_order_and_customer_once_and_multiplies_no_rows(spark):
+    # Invented rows: one order of two customers, one customer with a NULL month, values that run into each other.
+    rows = [("O1", "C1", "2024-01-05", "Toys", "New", "Card", 10), ("o1", "C2", "2024-01-06", "toys", "New", None, 5), ("O2", "c1", None, "Toys", "-", "Card", None),
+            ("O3", "C3", "2024-02-01", "a", "bc", "Card", 1), ("O4", "C3", "2024-02-02", "ab", "c", "Card", -2), ("O5", "C3", "2024-02-02", None, "c", "", 7)]
+    clean = spark.createDataFrame(rows, "order_id string, customer_id string, order_date string, product_category string, order_status string, payment_method string, total_price int")
+    clean = clean.withColumns({"order_date": F.to_date("order_date"), "total_price": F.col("total_price").cast("decimal(10,2)")})
+    cube = insights.sales_cube(clean)
+    folded = [(o.lower(), c.lower(), dt.date.fromisoformat(d).replace(day=1) if d else None, p and p.lower(), s, m, t) for o, c, d, p, s, m, t in rows]
+    shown, want = {"toys": "Toys"}, {}
+    for bits in range(16):
+        name = ",".join(c for i, c in enumerate(insights.CUBE_COLUMNS) if bits >> i & 1)
+        for o, c, *values, total in folded:
+            place = (name, *[v if bits >> i & 1 else None for i, v in enumerate(values)])
+            orders, customers, totals = want.setdefault(place, (set(), set(), []))
+            orders.add(o), customers.add(c), totals.extend([total] if total is not None else [])
+    want = {(n, m, shown.get(p, p), s, w, sum(t) if t else None, len(o), len(c)) for (n, m, p, s, w), (o, c, t) in want.items()}
+    got = cube.collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
