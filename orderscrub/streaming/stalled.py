@@ -65,11 +65,13 @@ def start_stalled_orders(spark: SparkSession, source_dir: str, out_dir: str, che
     keys, states, waiting = insights.LINE_KEYS, f"{out_dir}/states", f"{out_dir}/waiting"
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        registry.register_all(session)
-        before, after = _clock(session, out_dir, batch_id, batch.agg(F.max("loaded_at")).first()[0])
-        scratch = f"{out_dir}/scratch/batch={batch_id}"
-        loads = insights.line_statuses(batch).withColumn("product_key", F.coalesce("product_key", F.lit("")))
+        # The rows are handed to the caller's session: that of a batch has no adaptive execution, and every small step would take
+        # all shuffle partitions.
+        scratch, session = f"{out_dir}/scratch/batch={batch_id}", spark
+        batch.select("order_id", "customer_id", "product_id", "order_status", "loaded_at").write.mode("overwrite").parquet(f"{scratch}/rows")
+        rows = session.read.parquet(f"{scratch}/rows")
+        before, after = _clock(session, out_dir, batch_id, rows.agg(F.max("loaded_at")).first()[0])
+        loads = insights.line_statuses(rows).withColumn("product_key", F.coalesce("product_key", F.lit("")))
         loads.unionByName(_due(session, waiting, before, after), allowMissingColumns=True).transform(
             change_log.with_bucket, keys).write.mode("overwrite").parquet(f"{scratch}/lines")
         lines = session.read.parquet(f"{scratch}/lines")
