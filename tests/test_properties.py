@@ -1,5 +1,6 @@
 """Property tests: amounts written in any export style parse back, ids are dense."""
 
+import itertools
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -110,3 +111,28 @@ def test_dates_match_calendar(spark, parts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r["t"]: r["d"] for r in df.select("t", dates.parse_order_date("t").alias("d")).collect()}
     assert got == texts
+
+
+# Made-up texts with control characters, which a packed row uses between its columns.
+_PACKED_TEXT = [None, "", "\0", "\1", "\2", "\0\1", "\1\0", "\1\2", "a", "a\0", "a\1", "ab", "0", "1", "\U0010ffff", " \u00e9"]
+
+
+def test_a_row_is_packed_as_one_text_that_sorts_like_its_columns(spark):
+    from orderscrub.operators import survivors
+
+    rows = list(itertools.product(_PACKED_TEXT, repeat=2))
+    packed = spark.createDataFrame(rows, "a string, b string").select(survivors.survivor_rank(["a", "b"]).alias("row"))
+    assert dict(packed.dtypes) == {"row": "string"}
+    got = packed.orderBy("row").select(*survivors.survivor_columns(["a", "b"], "row", ["a", "b"])).collect()
+    assert [tuple(r) for r in got] == sorted(rows, key=lambda row: [(v is None, (v or "").encode()) for v in row])
+
+
+def test_rows_are_packed_before_they_are_sorted(spark):
+    """Below the first aggregate stand the keys and one packed row, not all columns."""
+    from orderscrub.operators import survivors
+    from orderscrub.schemas import LANDING_SCHEMA
+
+    kept = survivors.raw_survivors(spark.createDataFrame([], LANDING_SCHEMA))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate"):].splitlines()[1]
+    assert below.count(" AS ") == 3 and f"AS {survivors.SURVIVOR}" in below
