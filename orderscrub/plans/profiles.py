@@ -282,14 +282,10 @@ def survivor_change_report(staged: DataFrame) -> DataFrame:
     a window per key then runs over its load months only, which are few.
     """
     month = F.trunc(F.to_date("loaded_at"), "month").alias("load_month")
-    per_month = (
-        staged.where(survivors.has_key())
-        .groupBy(*survivors.key_columns(), month)
-        .agg(F.min(survivors.survivor_rank()).alias("__best"))
-    )
+    per_month = survivors.smallest_rows(staged.where(survivors.has_key()), [*survivors.key_columns(), month])
     by_key = Window.partitionBy(*survivors.FOLDED_KEYS).orderBy("load_month")
     running = per_month.withColumn(
-        "__survivor", F.min("__best").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "__survivor", F.min(survivors.SURVIVOR).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("__before", F.lag("__survivor").over(by_key))
     return running.groupBy("load_month").agg(
         F.count(F.when(F.col("__before").isNull(), F.lit(1))).alias("new_keys"),
