@@ -30,8 +30,9 @@ def revenue_reconciliation(staged: DataFrame) -> DataFrame:
     added = lambda *names: [F.sum(f"{name}_{m}").alias(f"{name}_{m}") for name in names for m in _MEASURES]
 
     product = F.nullif(fold_key("product_id"), F.lit("")).alias("product")
-    lines = staged.where(survivors.has_key()).groupBy(*RAW_TEXT_COLUMNS).agg(F.count(one).alias("n"))
-    lines = lines.select(*survivors.key_columns(), product, survivors.survivor_rank().alias("rank"), amount.alias("amount"), "n")
+    lines = staged.where(survivors.has_key()).groupBy(survivors.survivor_rank().alias("rank")).agg(F.count(one).alias("n"))
+    lines = lines.select("rank", "n", *survivors.survivor_columns(["order_id", "customer_id", "product_id", "total_price"], "rank"))
+    lines = lines.select(*survivors.key_columns(), product, "rank", amount.alias("amount"), "n")
     value, n = F.col("amount"), F.col("n")
     versions = lines.groupBy(*survivors.FOLDED_KEYS, "product").agg(
         F.min(F.struct("rank", "amount")).alias("first"), *named("all", F.sum(n), value, n), *named("lines", F.count(one), value))
