@@ -54,13 +54,15 @@ def value_formats(staged: DataFrame, landed: DataFrame) -> DataFrame:
     """The formats in each text column of both tables, with their rows and an example.
 
     A format is the text with every digit as 9 and every run of ASCII letters as
-    A.  One without staged rows is new in the drop.
+    A.  One without staged rows is new in the drop.  Equal values are counted
+    first, which takes no sorting; only different ones are compared for the example.
     """
     both = staged.select(*RAW_TEXT_COLUMNS, F.lit(1).alias("staged")).unionByName(landed.select(*RAW_TEXT_COLUMNS, F.lit(0).alias("staged")))
     values = both.unpivot(["staged"], RAW_TEXT_COLUMNS, "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.sum("staged").alias("staged_rows"), F.sum(1 - F.col("staged")).alias("landed_rows"))
     shape = F.regexp_replace(F.translate("value", "012345678", "999999999"), "[A-Za-z]+", "A")
-    return values.groupBy("column_name", shape.alias("format")).agg(
-        F.sum("staged").alias("staged_rows"), F.sum(1 - F.col("staged")).alias("landed_rows"), F.min("value").alias("example"))
+    return counted.groupBy("column_name", shape.alias("format")).agg(
+        F.sum("staged_rows").alias("staged_rows"), F.sum("landed_rows").alias("landed_rows"), F.min("value").alias("example"))
 
 
 #: Logarithm of the number of registers in a distinct-count sketch: a standard error of 0.6 percent.

@@ -1,6 +1,7 @@
 """The published sales model and the stored column profiles against direct looks at the rows."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -84,3 +85,21 @@ def test_cube_counts_each_order_and_customer_once_and_multiplies_no_rows(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
     plan = cube._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
+
+
+def test_formats_are_found_without_sorting_all_rows(spark, small_dir):
+    staged, landed = tables.read_staged(spark, small_dir), tables.read_landed(spark, small_dir)
+    want = {}
+    for flag, rows in ((0, staged.collect()), (1, landed.collect())):
+        for row in rows:
+            for column in landed.columns:
+                value = row[column]
+                shape = None if value is None else re.sub("[A-Za-z]+", "A", re.sub("[0-9]", "9", value))
+                found = want.setdefault((column, shape), [0, 0, value])
+                found[flag] += 1
+                found[2] = None if value is None else min(found[2], value)
+    formats = audits.value_formats(staged, landed)
+    got = formats.collect()
+    assert {(r.column_name, r.format): [r.staged_rows, r.landed_rows, r.example] for r in got} == want and len(got) == len(want)
+    steps = [line for line in formats._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in steps[-1]  # the one that reads the rows
