@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderscrub import config
+from orderscrub.operators.ids import ids_from_numbers
 from orderscrub.plans import clean_store, cleaning, withdrawal
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 from orderscrub.sources import partitions, tables
@@ -94,3 +95,44 @@ def test_a_withdrawn_load_never_was(spark, data):
     report = partitions.read(spark, f"{folder}/missing_key_report", "loaded_at")
     assert bag(report, staged.columns) == bag(cleaning.missing_key_report(rest), staged.columns)
     assert withdrawal.withdraw_load(spark, folder, "load", start, end, postcodes) == 0 and bag(clean_store.read_clean(spark, folder)) == after
+
+
+def test_only_rows_of_changed_keys_are_shuffled(spark, data, monkeypatch):
+    staged, landed, postcodes = data
+    folder, plans, write = config.run_folder(spark, "t-shuffles"), {}, partitions._write
+
+    def noted(df, path, *args):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args)
+
+    monkeypatch.setattr(partitions, "_write", noted)
+    clean_store.create(staged, postcodes, folder)
+    assert "RebalancePartitions" in plans["survivors"] and "RebalancePartitions" not in plans["clean"]
+    monkeypatch.setattr(partitions, "_write", write)
+    few = landed.orderBy(*landed.columns).limit(3)
+    rows = clean_store.read_survivors(spark, folder)
+    hashes, small = clean_store._hashes(rows.limit(3), f"{folder}/hashes")
+    assert small and clean_store._with_hash(rows, hashes).count() == 3
+    assert clean_store._with_hash(rows, hashes, "left_anti").count() == rows.count() - 3
+    clean_store.merge_drop(spark, folder, "few", few, postcodes)
+    rebuilt = cleaning.clean_orders(staged.unionByName(tables.stamp_loaded_at(few)), postcodes)
+    assert bag(clean_store.read_clean(spark, folder), VALUES) == bag(rebuilt, VALUES)
+
+
+def test_a_change_of_very_many_keys_gives_the_same_rows(spark, data, monkeypatch):
+    staged, landed, postcodes = data
+    monkeypatch.setattr(clean_store, "_BROADCAST_KEYS", 0)
+    folder = config.run_folder(spark, "t-many")
+    clean_store.create(staged, postcodes, folder)
+    clean_store.merge_drop(spark, folder, "drop", landed, postcodes)
+    rebuilt = cleaning.clean_orders(staged.unionByName(tables.stamp_loaded_at(landed)), postcodes)
+    assert bag(clean_store.read_clean(spark, folder), VALUES) == bag(rebuilt, VALUES)
+
+
+def test_ids_from_stored_numbers_have_no_gaps(spark):
+    path = config.run_folder(spark, "t-numbers")
+    spark.range(1000).where("id % 7 < 5 AND (id < 300 OR id > 600)").repartition(9, "id").withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).withColumnRenamed("id", "value")
+    got = ids_from_numbers(stored, stored, "number")
+    assert sorted(r.id for r in got.collect()) == list(range(1, stored.count() + 1))
+    assert sorted(r.id for r in ids_from_numbers(stored.where("value < 0"), stored.where("value < 0"), "number").collect()) == []
