@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderscrub.operators import survivors
 from orderscrub.plans import clean_store, cleaning
 from orderscrub.sources import partitions
 
@@ -25,7 +26,8 @@ def _month() -> Column:
 
 def create_dated(staged: DataFrame, folder: str) -> None:
     """Store staged rows and their missing-key report by month of loading."""
-    partitions.create(staged.select("*", _month()), f"{folder}/staging", MONTH)
+    packed = staged.select(survivors.survivor_rank().alias(survivors.SURVIVOR), "loaded_at", _month())
+    partitions.create(packed, f"{folder}/staging", MONTH, lambda rows: rows.select(*survivors.survivor_columns(), "loaded_at", MONTH))
     partitions.create(cleaning.missing_key_report(staged).select("*", _month()), f"{folder}/missing_key_report", MONTH)
 
 

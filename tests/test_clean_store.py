@@ -108,6 +108,8 @@ def test_only_rows_of_changed_keys_are_shuffled(spark, data, monkeypatch):
     monkeypatch.setattr(partitions, "_write", noted)
     clean_store.create(staged, postcodes, folder)
     assert "RebalancePartitions" in plans["survivors"] and "RebalancePartitions" not in plans["clean"]
+    withdrawal.create_dated(staged, folder)
+    assert "__survivor" in plans["staging"].split("RebalancePartitions")[1]  # rows travel as one packed text
     monkeypatch.setattr(partitions, "_write", write)
     few = landed.orderBy(*landed.columns).limit(3)
     rows = clean_store.read_survivors(spark, folder)
