@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from orderscrub import config
 from orderscrub.functions.text import parse_int_text
-from orderscrub.operators import fuzzy
-from orderscrub.plans import jobs
+from orderscrub.operators import fuzzy, survivors
+from orderscrub.plans import cleaning, jobs, merge
 from orderscrub.schemas import RAW_TEXT_COLUMNS
 from orderscrub.sources import staging, tables
 
@@ -81,3 +81,10 @@ def test_discount_codes_add_up_to_all_orders(spark, small_dir):
     assert sum(r.orders for r in rows) == jobs.clean_orders(spark, small_dir).count()
     assert len({(r.discount_code, r.month) for r in rows}) == len(rows)
     assert all(r.avg_order_value is None or abs(r.avg_order_value * r.orders - r.revenue) <= r.orders * r.revenue.__class__("0.005") for r in rows)
+
+
+def test_prices_are_reloaded_without_the_other_columns(spark, small_dir):
+    staged = tables.read_staged(spark, small_dir)
+    clean, stored = cleaning.clean_orders(staged, tables.read_postcodes(spark, small_dir)), survivors.raw_survivors(staged)
+    plan = merge.reload_prices(clean, stored)._jdf.queryExecution().analyzed().toString()
+    assert "__src___unit_price" in plan and "__src_city" not in plan
